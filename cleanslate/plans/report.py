@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanslate.config import DEFAULT, QualityConfig
-from cleanslate.model import Table
+from cleanslate.model import STRING, Table
 from cleanslate.operators import advice, issues, profile as prof, reports, scoring
 from cleanslate.session import work_folder
 
@@ -38,13 +38,41 @@ class EmptyTableError(ValueError):
 
 class QualityReport:
     def __init__(self, table: Table, spark: SparkSession, cfg: QualityConfig = DEFAULT,
-                 workspace: Workspace | None = None, require_rows: bool = True):
-        if not table.columns:
+                 workspace: Workspace | None = None, require_rows: bool = True,
+                 parts: prof.ProfileParts | None = None):
+        if not table.columns and parts is None:
             raise EmptyTableError("the table has no columns")
         self.table, self.spark, self.cfg = table, spark, cfg
         self.by = tuple(table.by)
         self._ws = workspace
         self.require_rows = require_rows
+        if parts is not None:
+            self.__dict__["parts"] = parts
+
+    @classmethod
+    def from_cells(cls, spark: SparkSession, cells: DataFrame, by="file_id",
+                   cfg: QualityConfig = DEFAULT, workspace: Workspace | None = None
+                   ) -> "QualityReport":
+        """Profile tables given as long cells (by..., row_no, col_no, column_name, value),
+        one table per value of `by`; every value is text."""
+        by = (by,) if isinstance(by, str) else tuple(by)
+        long = cells.select(*by, F.col("col_no").alias("ordinal"),
+                            F.col("row_no").alias("_order"), F.lit(STRING).alias("kind"),
+                            F.col("value").alias("sval"))
+        rows = cells.groupBy(*by, "row_no").agg(F.array_sort(F.collect_list(
+            F.struct("col_no", "value"))).alias("c_vals")).select(
+            *by, F.col("row_no").alias("_order"), "c_vals")
+        meta = cells.groupBy(*by, "col_no").agg(F.min("column_name").alias("column_name")) \
+            .select(*by, F.col("col_no").alias("ordinal"), "column_name",
+                    F.lit("string").alias("dtype"), F.lit(STRING).alias("kind"))
+        table = Table(cells, (), "row_no", by)
+        vc = prof.value_counts(long, by)
+        sample = prof.head_sample(long, by, max(cfg.variation_sample, cfg.date_sample))
+        sets = prof.duplicate_sets(rows, by)
+        parts = prof.ProfileParts(table, long, vc, prof.column_stats(vc, by, cfg), sample,
+                                  prof.sample_flags(sample, by, cfg), sets,
+                                  prof.group_rows(sets, by), meta)
+        return cls(table, spark, cfg, workspace, require_rows=False, parts=parts)
 
     @property
     def workspace(self) -> Workspace:
