@@ -1 +1,13 @@
-"""Jobs: each takes a Spark session and the folder of input tables, returns a DataFrame."""
+"""Jobs: each takes a Spark session and the folder of input tables, returns a DataFrame.
+
+Jobs over the same folder in one session share their expensive intermediates (profiles,
+parsed uploads); `forget()` drops those so the next job starts from the tables again.
+"""
+
+
+def forget() -> None:
+    from cleanslate.jobs import cleaning, exports, profiling, uploads
+    profiling._REPORTS.clear()
+    cleaning._CLEANERS.clear()
+    exports._BY_EXPORT.clear()
+    uploads._RUNS.clear()
