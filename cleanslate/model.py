@@ -104,6 +104,15 @@ class Table:
         return Table(self.df, tuple(c for c in self.columns if c.name in keep),
                      self.order_key, self.by)
 
+    def spread(self, parallelism: int) -> "Table":
+        """The same table spread over at least `parallelism` partitions.
+
+        A small file read as a handful of splits would leave most cores idle through the
+        heavy per-cell work; large inputs already have many splits and are left alone."""
+        if self.df.rdd.getNumPartitions() >= parallelism:
+            return self
+        return Table(self.df.repartition(parallelism), self.columns, self.order_key, self.by)
+
     def grouped(self, by) -> "Table":
         return Table(self.df, self.columns, self.order_key, tuple(by))
 

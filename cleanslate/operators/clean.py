@@ -114,9 +114,11 @@ class Cleaner:
         if not cands:
             return set()
         cells = rows.select(F.inline(F.array(*[
-            F.struct(F.lit(f.ordinal).alias("ordinal"),
-                     trimmed(F.col(quote(f.name))).alias("v")) for f in cands])))
-        distinct = cells.where(F.col("v").isNotNull()).groupBy("ordinal", "v").count()
+            F.struct(F.lit(f.ordinal).alias("ordinal"), F.col(quote(f.name)).alias("raw"))
+            for f in cands])))
+        raw = cells.where(F.col("raw").isNotNull()).groupBy("ordinal", "raw").count()
+        distinct = (raw.select("ordinal", trimmed(F.col("raw")).alias("v"))
+                    .where(F.col("v").isNotNull()).groupBy("ordinal", "v").count())
         counts = {r.ordinal: r.n for r in
                   distinct.groupBy("ordinal").agg(F.count(F.lit(1)).alias("n")).collect()}
         top = self.cfg.title_case_max_distinct

@@ -211,7 +211,8 @@ def quartile_bounds(p: ProfileParts, typed: DataFrame, cfg: QualityConfig = DEFA
         narrow_only = eligible.where(
             F.col("unique_count") > cfg.exact_quantile_max_distinct).limit(1).count() == 0
     eligible = eligible.select(*keys)
-    eligible = F.broadcast(eligible) if not by else eligible
+    n_eligible = None if not by else eligible.count()
+    eligible = bounded_broadcast(eligible, n_eligible, cfg)
     freq = (freq if freq is not None else p.vc).join(eligible, keys, "left_semi")
     raw = None
     if not narrow_only:
@@ -226,10 +227,20 @@ def quartile_bounds(p: ProfileParts, typed: DataFrame, cfg: QualityConfig = DEFA
                     (q3 + cfg.iqr_factor * iqr).alias("hi"))
 
 
-def outlier_counts(vc: DataFrame, bounds: DataFrame, by: tuple) -> DataFrame:
+def bounded_broadcast(df: DataFrame, n_rows, cfg: QualityConfig = DEFAULT) -> DataFrame:
+    """Broadcast a per-column table when its size is known to be small: with no groups it
+    has at most one row per column (n_rows None); with groups its counted rows must stay
+    under the configured bound, otherwise it is joined by shuffle."""
+    if n_rows is None or n_rows <= cfg.broadcast_max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def outlier_counts(vc: DataFrame, bounds: DataFrame, by: tuple, cfg: QualityConfig = DEFAULT,
+                   n_bounds=None) -> DataFrame:
     keys = list(by) + ["ordinal"]
     b = bounds.where(F.col("iqr") > 0)
-    b = F.broadcast(b) if not by else b
+    b = bounded_broadcast(b, n_bounds if by else None, cfg)
     d = F.col("dval")
     return vc.join(b, keys).groupBy(*keys).agg(
         F.sum(F.when((d < F.col("lo")) | (d > F.col("hi")), F.col("n")).otherwise(0))
@@ -248,7 +259,11 @@ def profile_columns(p: ProfileParts, cfg: QualityConfig = DEFAULT, save=None) ->
     if save is not None:
         typed = save(typed, "typed")
     bounds = quartile_bounds(p, typed, cfg, narrow_only=None if save is not None else False)
-    outl = outlier_counts(p.vc, bounds, p.table.by)
+    n_bounds = None
+    if save is not None:
+        bounds = save(bounds, "bounds")
+        n_bounds = bounds.count() if by else None
+    outl = outlier_counts(p.vc, bounds, p.table.by, cfg, n_bounds)
     df = typed.join(bounds, keys, "left").join(outl, keys, "left")
     t = F.col("inferred_type")
     textish = t.isin("text", "categorical")

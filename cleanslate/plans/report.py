@@ -82,7 +82,8 @@ class QualityReport:
 
     @cached_property
     def parts(self) -> prof.ProfileParts:
-        return prof.parts(self.table, self.spark, self.cfg)
+        table = self.table.spread(self.spark.sparkContext.defaultParallelism)
+        return prof.parts(table, self.spark, self.cfg)
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -93,8 +94,6 @@ class QualityReport:
             df = self.workspace.save(built, "profile")
         finally:
             self.parts.vc.unpersist()
-        if self.require_rows and not self.by and df.limit(1).count() == 0:
-            raise EmptyTableError("the table has no rows")
         if self.require_rows and not self.by:
             if df.where(F.col("n_rows") > 0).limit(1).count() == 0:
                 raise EmptyTableError("the table has no rows")
