@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from cleanslate.config import DEFAULT, QualityConfig
 from cleanslate.functions import float_text, half_even_round, strip, title
 from cleanslate.model import BOOLEAN, NUMBER, Table, quote
 from cleanslate.operators.fill import forward_fill
-from cleanslate.operators.profile import parse_number
+from cleanslate.operators.profile import parse_number, trimmed_distinct
 from cleanslate.operators.quantiles import exact_quantiles
 
 MODES = ("safe", "strict")
@@ -85,13 +86,15 @@ class Cleaner:
         kinds = {c.ordinal: c.kind for c in self.table.columns}
         rows = report.profile.select(
             "ordinal", "column_name", "dtype", "inferred_type", "missing", "is_empty",
-            "is_constant", "n_rows", "duplicate_count").orderBy("ordinal").collect()
+            "is_constant", "n_rows", "duplicate_count", "n_trimmed").orderBy("ordinal").collect()
+        self.n_trimmed = {r.ordinal: r.n_trimmed or 0 for r in rows}
         self.facts = [ColumnFacts(r.ordinal, r.column_name, r.dtype, kinds[r.ordinal],
                                   r.inferred_type, int(r.missing), bool(r.is_empty),
                                   bool(r.is_constant)) for r in rows]
         self.n_rows = int(rows[0].n_rows) if rows else 0
         self.duplicate_count = int(rows[0].duplicate_count) if rows else 0
         self._fills = None
+        self._u_trimmed = {}
 
     # -- rows ----------------------------------------------------------------------
     def input_rows(self) -> DataFrame:
@@ -106,38 +109,38 @@ class Cleaner:
                            *[F.col(f"c{f.ordinal}").alias(f.name) for f in self.facts])
 
     # -- gates and fill values -------------------------------------------------------
-    def title_columns(self, rows: DataFrame) -> set:
-        """Categorical columns with 1..19 distinct trimmed values in `rows`."""
+    def _title_gate(self, counts: dict) -> set:
+        """Categorical columns with 1..19 distinct trimmed values, given those counts."""
         if not self.cfg.title_case:
             return set()
-        cands = [f for f in self.facts if f.textual and f.inferred_type == "categorical"]
-        if not cands:
-            return set()
-        cells = rows.select(F.inline(F.array(*[
-            F.struct(F.lit(f.ordinal).alias("ordinal"), F.col(quote(f.name)).alias("raw"))
-            for f in cands])))
-        raw = cells.where(F.col("raw").isNotNull()).groupBy("ordinal", "raw").count()
-        distinct = (raw.select("ordinal", trimmed(F.col("raw")).alias("v"))
-                    .where(F.col("v").isNotNull()).groupBy("ordinal", "v").count())
-        counts = {r.ordinal: r.n for r in
-                  distinct.groupBy("ordinal").agg(F.count(F.lit(1)).alias("n")).collect()}
         top = self.cfg.title_case_max_distinct
-        return {f.name for f in cands if 1 <= counts.get(f.ordinal, 0) <= top}
+        return {f.name for f in self.facts
+                if f.textual and f.inferred_type == "categorical"
+                and 1 <= counts.get(f.ordinal, 0) <= top}
+
+    def title_columns(self) -> set:
+        """Title-cased columns in safe mode: counted over all rows (from the profile)."""
+        return self._title_gate(self.n_trimmed)
 
     def fill_values(self) -> dict:
         """ordinal -> median (float) or mode (str, None when there is no value), over the
-        de-duplicated rows."""
+        de-duplicated rows; also counts their distinct trimmed values for the title gate."""
         if self._fills is not None:
             return self._fills
         need = [f for f in self.facts if f.fill_kind in ("median", "mode")]
-        fills = {}
-        if need:
-            spec = self.table.restrict([f.name for f in need])
+        cats = [f for f in self.facts if f.textual and f.inferred_type == "categorical"]
+        fills, self._u_trimmed = {}, {}
+        if need or cats:
+            spec = self.table.restrict({f.name for f in need + cats})
             cells = Table(self.unique_rows(), spec.columns, spec.order_key).cells()
             vc = cells.where(F.col("sval").isNotNull()).groupBy("ordinal", "kind", "sval").agg(
-                F.count(F.lit(1)).alias("n"))
+                F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
             medians = [f.ordinal for f in need if f.fill_kind == "median"]
             modes = [f.ordinal for f in need if f.fill_kind == "mode"]
+            if cats:
+                counted = trimmed_distinct(vc.where(F.col("ordinal").isin(
+                    [f.ordinal for f in cats])), ["ordinal"])
+                self._u_trimmed = {r.ordinal: r.n_trimmed for r in counted.collect()}
             if medians:
                 freq = vc.where(F.col("ordinal").isin(medians)).select(
                     "ordinal", parse_number(F.col("sval"), F.col("kind")).alias("dval"), "n")
@@ -148,6 +151,7 @@ class Cleaner:
                     F.min(F.struct((-F.col("n")).alias("neg"), F.col("sval"))).alias("b"))
                 for r in best.collect():
                     fills[r.ordinal] = r.b.sval
+            vc.unpersist()
         self._fills = fills
         return fills
 
@@ -157,8 +161,7 @@ class Cleaner:
         return self._finish(self.input_rows(), keep=self.facts, title_cols=set())
 
     def clean_safe(self) -> DataFrame:
-        rows = self.input_rows()
-        return self._finish(rows, keep=self.facts, title_cols=self.title_columns(rows))
+        return self._finish(self.input_rows(), keep=self.facts, title_cols=self.title_columns())
 
     def clean_strict(self) -> DataFrame:
         rows = self.unique_rows()
@@ -182,13 +185,7 @@ class Cleaner:
         rows = rows.select(*cols)
         dates = [f.name for f in keep if f.fill_kind == "datetime"]
         rows = forward_fill(rows, self.table.order_key, dates, (), self.cfg.fill_bucket_rows)
-        return self._finish(rows, keep=keep, title_cols=self.title_columns_strict(rows, keep))
-
-    def title_columns_strict(self, rows, keep):
-        if not self.cfg.title_case:
-            return set()
-        cand_rows = rows.select(*[quote(f.name) for f in keep])
-        return self.title_columns(cand_rows)
+        return self._finish(rows, keep=keep, title_cols=self._title_gate(self._u_trimmed))
 
     def clean(self, mode: str) -> DataFrame:
         return self.clean_strict() if check_mode(mode) == "strict" else self.clean_safe()

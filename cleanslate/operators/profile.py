@@ -47,8 +47,18 @@ def value_counts(cells: DataFrame, by: tuple) -> DataFrame:
     return vc.withColumn("dval", parse_number(F.col("sval"), F.col("kind")))
 
 
+def trimmed_distinct(vc: DataFrame, keys: list) -> DataFrame:
+    """keys..., n_trimmed: distinct non-null text values after stripping white space (the
+    text 'nan' left after stripping counts as null), from distinct values."""
+    s = strip(F.col("sval"))
+    t = vc.where(F.col("kind").isin(*TEXT_KINDS) & F.col("sval").isNotNull()).select(
+        *keys, F.when(s != F.lit("nan"), s).alias("t"))
+    return t.where(F.col("t").isNotNull()).groupBy(*keys, "t").count().groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("long").alias("n_trimmed"))
+
+
 def column_stats(vc: DataFrame, by: tuple, cfg: QualityConfig = DEFAULT) -> DataFrame:
-    """Per column: non_null, unique_count, parsed, negatives, is_boolean, min_value."""
+    """Per column: non_null, unique_count, parsed, negatives, is_boolean."""
     sval, n, kind = F.col("sval"), F.col("n"), F.col("kind")
     words = list(cfg.boolean_words)
     return vc.groupBy(*by, "ordinal").agg(
@@ -61,10 +71,20 @@ def column_stats(vc: DataFrame, by: tuple, cfg: QualityConfig = DEFAULT) -> Data
             sval.isNotNull(),
             kind.isin(STRING, NUMBER, BOOLEAN) & F.lower(sval).isin(words))), F.lit(False))
         .alias("is_boolean"),
-        F.min("sval").alias("min_value"),
     )
 
 
+def constant_values(vc: DataFrame, stats: DataFrame, by: tuple) -> DataFrame:
+    """by..., ordinal, constant_value for columns with exactly one distinct value.
+
+    Kept out of the main statistics: a string minimum would force a sort-based
+    aggregation over every distinct value, while this join touches one value per column."""
+    keys = list(by) + ["ordinal"]
+    single = stats.where(F.col("unique_count") == 1).select(*keys)
+    return (vc.where(F.col("sval").isNotNull()).join(single, keys, "left_semi")
+            .groupBy(*keys).agg(F.min("sval").alias("constant_value")))
+
+
 # -- head sample ----------------------------------------------------------------------
 
 def head_sample(cells: DataFrame, by: tuple, size: int) -> DataFrame:
@@ -166,6 +186,7 @@ class ProfileParts:
     sets: DataFrame
     groups: DataFrame
     meta: DataFrame
+    n_eligible: int | None = None   # per-group columns given quartiles, once counted
 
 
 def parts(table: Table, spark, cfg: QualityConfig = DEFAULT, meta: DataFrame = None,
@@ -191,6 +212,8 @@ def typed_columns(p: ProfileParts, cfg: QualityConfig = DEFAULT) -> DataFrame:
           .join(p.groups, by) if by else
           p.stats.join(p.meta.drop("kind"), meta_keys).crossJoin(F.broadcast(p.groups)))
     df = df.join(p.flags, by + ["ordinal"], "left")
+    df = df.join(trimmed_distinct(p.vc, by + ["ordinal"]), by + ["ordinal"], "left")
+    df = df.join(constant_values(p.vc, p.stats, p.table.by), by + ["ordinal"], "left")
     df = (df.withColumn("missing", F.col("n_rows") - F.col("non_null"))
           .withColumn("numeric_ratio", safe_div("parsed", "non_null"))
           .withColumn("cardinality_ratio", safe_div("unique_count", "non_null")))
@@ -213,6 +236,7 @@ def quartile_bounds(p: ProfileParts, typed: DataFrame, cfg: QualityConfig = DEFA
     eligible = eligible.select(*keys)
     n_eligible = None if not by else eligible.count()
     eligible = bounded_broadcast(eligible, n_eligible, cfg)
+    p.n_eligible = n_eligible
     freq = (freq if freq is not None else p.vc).join(eligible, keys, "left_semi")
     raw = None
     if not narrow_only:
@@ -259,11 +283,8 @@ def profile_columns(p: ProfileParts, cfg: QualityConfig = DEFAULT, save=None) ->
     if save is not None:
         typed = save(typed, "typed")
     bounds = quartile_bounds(p, typed, cfg, narrow_only=None if save is not None else False)
-    n_bounds = None
-    if save is not None:
-        bounds = save(bounds, "bounds")
-        n_bounds = bounds.count() if by else None
-    outl = outlier_counts(p.vc, bounds, p.table.by, cfg, n_bounds)
+    # The bounds have at most one row per eligible column, whose count is known by now.
+    outl = outlier_counts(p.vc, bounds, p.table.by, cfg, p.n_eligible)
     df = typed.join(bounds, keys, "left").join(outl, keys, "left")
     t = F.col("inferred_type")
     textish = t.isin("text", "categorical")
@@ -276,7 +297,6 @@ def profile_columns(p: ProfileParts, cfg: QualityConfig = DEFAULT, save=None) ->
                         half_even_round(safe_div("missing", "n_rows") * 100, 2))
           .withColumn("is_empty", F.col("non_null") == 0)
           .withColumn("is_constant", F.col("unique_count") == 1)
-          .withColumn("constant_value", F.when(F.col("unique_count") == 1, F.col("min_value")))
           .withColumn("type_issues", F.when(t == "mixed", 1).otherwise(0))
           .withColumn("outlier_count", F.coalesce("outlier_count", F.lit(0)).cast("bigint"))
           .withColumn("negative_count",
