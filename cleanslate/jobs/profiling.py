@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanslate.config import DEFAULT
-from cleanslate.model import Table
+from cleanslate.model import DATETIME, Table
 from cleanslate.operators import advice, issues as iss, profile as prof
 from cleanslate.plans.report import QualityReport
 from cleanslate.sources.tables import staff_records, staff_table
@@ -136,24 +136,32 @@ def outliers(spark, tables_dir):
 
 
 def approx_outliers(spark, tables_dir, accuracy: int = 10_000):
-    """Quartiles from a rank-error-bounded sketch, outliers counted exactly against them."""
-    r = report(spark, tables_dir)
-    prof_df = r.profile
-    t = r.table
-    eligible = F.broadcast(prof_df.where(F.col("q1").isNotNull()).select(
-        "ordinal", "column_name"))
+    """Outliers from sketched quartiles, without the exact profile: one pass finds each
+    column's number share, value count and quartile sketch (rank error 1/accuracy); a
+    second pass counts values outside the fences exactly.  Columns qualify as for the
+    exact quartiles: numeric by share (not a stored date) with more than 10 numbers."""
+    cfg = DEFAULT
+    t = staff_table(spark, staff_path(tables_dir))
+    t = t.spread(spark.sparkContext.defaultParallelism)
     num = prof.parse_number(F.col("sval"), F.col("kind"))
-    vals = t.cells().join(eligible, "ordinal").select("ordinal", num.alias("x")).where(
-        F.col("x").isNotNull())
-    q = vals.groupBy("ordinal").agg(
+    cells = t.cells().select("ordinal", "kind", "sval", num.alias("x"))
+    per_col = cells.groupBy("ordinal").agg(
+        F.max("kind").alias("kind"), F.count("sval").alias("non_null"),
+        F.count("x").alias("parsed"),
         F.percentile_approx("x", [0.25, 0.75], accuracy).alias("q"))
-    b = q.select("ordinal", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    numeric = (F.col("kind") != DATETIME) & (F.col("non_null") > 0) & (
+        F.col("parsed") / F.col("non_null") > cfg.numeric_share) & (
+        F.col("parsed") >= cfg.outlier_min_values)
+    meta = t.column_meta(spark).select("ordinal", "column_name")
+    b = F.broadcast(per_col.where(numeric).join(meta, "ordinal").select(
+        "ordinal", "column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
-    cnt = vals.join(F.broadcast(b), "ordinal").groupBy("ordinal").agg(F.count_if(
-        (iqr > 0) & ((F.col("x") < F.col("q1") - 1.5 * iqr)
-                     | (F.col("x") > F.col("q3") + 1.5 * iqr))).alias("outlier_count"))
-    return _ord(eligible.join(b, "ordinal").join(cnt, "ordinal").select(
-        "ordinal", "column_name", "q1", "q3", F.col("outlier_count").cast("bigint")))
+    outside = (iqr > 0) & ((F.col("x") < F.col("q1") - cfg.iqr_factor * iqr)
+                           | (F.col("x") > F.col("q3") + cfg.iqr_factor * iqr))
+    cnt = cells.where(F.col("x").isNotNull()).join(b, "ordinal").groupBy(
+        "ordinal", "column_name", "q1", "q3").agg(F.count_if(outside).alias("outlier_count"))
+    return _ord(cnt.select("ordinal", "column_name", "q1", "q3",
+                           F.col("outlier_count").cast("bigint")))
 
 
 def negative_values(spark, tables_dir):
