@@ -14,7 +14,7 @@ from cleanslate.config import DEFAULT
 from cleanslate.model import DATETIME, Table
 from cleanslate.operators import advice, issues as iss, profile as prof
 from cleanslate.plans.report import QualityReport
-from cleanslate.sources.tables import staff_records, staff_table
+from cleanslate.sources.tables import flatten_nested, staff_records, staff_table
 
 _REPORTS: dict = {}
 
@@ -277,15 +277,9 @@ def quality_report(spark, tables_dir):
 
 def profile_nested(spark, tables_dir):
     """Profile of the flattened contact fields and the skills list."""
-    df = staff_records(spark, staff_path(tables_dir))
-    flat = df.select(
-        "record_id",
-        F.col("contact.email").alias("contact.email"),
-        F.col("contact.phone").alias("contact.phone"),
-        F.col("contact.city").alias("contact.city"),
-        "skills")
-    t = Table.of(flat, ["contact.email", "contact.phone", "contact.city", "skills"],
-                 "record_id")
+    df = staff_records(spark, staff_path(tables_dir)).select("record_id", "contact", "skills")
+    flat = flatten_nested(df)
+    t = Table.of(flat, [c for c in flat.columns if c != "record_id"], "record_id")
     r = QualityReport(t, spark)
     return r.profile.select("column_name", F.col("missing").cast("bigint"),
                             F.col("unique_count").cast("bigint"), "inferred_type")

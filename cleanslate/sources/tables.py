@@ -33,6 +33,23 @@ def flat_columns(df: DataFrame, skip=()) -> list:
             if f.name not in skip and not isinstance(f.dataType, nested)]
 
 
+def flatten_nested(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Struct columns become one column per leaf field named `a.b.c` (null when any parent
+    is null); arrays and maps stay whole.  One `select`, no data movement."""
+    cols = []
+
+    def walk(prefix, dt, col):
+        if isinstance(dt, T.StructType):
+            for f in dt.fields:
+                walk(f"{prefix}{sep}{f.name}", f.dataType, col.getField(f.name))
+        else:
+            cols.append(col.alias(prefix))
+
+    for f in df.schema.fields:
+        walk(f.name, f.dataType, F.col("`" + f.name.replace("`", "``") + "`"))
+    return df.select(*cols)
+
+
 def staff_records(spark: SparkSession, path: str) -> DataFrame:
     """The staff export table exactly as stored (all columns, all rows)."""
     return spark.read.parquet(path)

@@ -178,3 +178,23 @@ def test_upload_reports(spark, run):
     assert rep[6].n_rows == 2 and rep[6].n_cols == 3
     assert rep[1].label in ("Excellent", "Good", "Fair", "Poor", "Critical")
     assert 14 not in rep and 15 not in rep
+
+
+def test_load_path_by_extension(spark, scratch):
+    from cleanslate.sources.files import load_path
+    from cleanslate.sources.tables import ROW_ID
+
+    # Made-up files written for the test.
+    with open(f"{scratch}/t.csv", "w") as f:
+        f.write(' id ,name\n1,"a, b"\n2,NA\n')
+    with open(f"{scratch}/t.jsonl", "w") as f:
+        f.write('{"a": 1, "u": {"c": "x"}}\n{"a": 2}\n')
+    with open(f"{scratch}/t.dat", "wb") as f:
+        f.write(XLSX)
+    csv, label = load_path(spark, f"{scratch}/t.csv")
+    assert label == "CSV" and csv.drop(ROW_ID).columns == ["id", "name"]
+    assert sorted(map(tuple, csv.drop(ROW_ID).collect())) == [("1", "a, b"), ("2", None)]
+    js, _ = load_path(spark, f"{scratch}/t.jsonl")
+    assert set(js.columns) == {"a", "u.c", ROW_ID}
+    book, label = load_path(spark, f"{scratch}/t.dat")
+    assert label == "xlsx" and {r.name for r in book.collect()} == {"Ann", "Bob", "Cy"}
