@@ -97,10 +97,10 @@ def export_cleaned(spark, tables_dir, mode: str = "strict", out_folder: str | No
     """Clean in `mode` and export as `<stem>_cleaned` in the input's format (Parquet)."""
     check_mode(mode)
     c = cleaner(spark, tables_dir)
-    df = c.clean(mode)
     folder = out_folder or work_folder(spark, f"export-{mode}")
-    path = files.export(df, folder, "staff_records", files.output_format("parquet"),
-                        c.table.order_key)
+    with c.hold():
+        path = files.export(c.clean(mode), folder, "staff_records",
+                            files.output_format("parquet"), c.table.order_key)
     return files.read_back(spark, path, "parquet")
 
 

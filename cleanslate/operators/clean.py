@@ -10,6 +10,7 @@ fill for date columns).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -95,6 +96,21 @@ class Cleaner:
         self.duplicate_count = int(rows[0].duplicate_count) if rows else 0
         self._fills = None
         self._u_trimmed = {}
+        self._unique = None
+
+    @contextmanager
+    def hold(self):
+        """Persist the de-duplicated rows while a strict clean is computed and written, so
+        the de-duplication shuffle runs once for the fill values and the output."""
+        if self._unique is not None:
+            yield
+            return
+        self._unique = self.unique_rows().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield
+        finally:
+            self._unique.unpersist()
+            self._unique = None
 
     # -- rows ----------------------------------------------------------------------
     def input_rows(self) -> DataFrame:
@@ -102,7 +118,10 @@ class Cleaner:
         return t.df.select(quote(t.order_key), *[quote(f.name) for f in self.facts])
 
     def unique_rows(self) -> DataFrame:
-        """The first row of every set of identical rows, built from the duplicate sets."""
+        """The first row of every set of identical rows, built from the duplicate sets
+        (kept while `hold()` is active)."""
+        if self._unique is not None:
+            return self._unique
         t = self.table
         sets = self.report.parts.sets
         return sets.select(F.col("first_order").alias(t.order_key),
