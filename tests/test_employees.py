@@ -9,6 +9,7 @@ from cleanslate.operators.clean import Cleaner
 
 SCHEMA = ["EmployeeID BIGINT", "Name STRING", "Age DOUBLE", "Gender STRING", "Salary DOUBLE",
           "Department STRING", "Notes STRING"]
+# Names are made up for the test.
 NAMES = ["Alice Moreau", "Bilal Khan", "Chen Wei", "Dana Ortiz", "Emeka Obi", "Farah Aziz",
          "Gustav Berg", "Hana Sato", "Ivan Petrov", "Julia Costa"]
 AGES = [28, 34, None, 45, 52, None, 39, 41, 65, 31, 28]
