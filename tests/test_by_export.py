@@ -62,3 +62,16 @@ def test_approx_outliers_bounds(spark, data_dir):
         iqr = a.q3 - a.q1
         n = int(((xs < a.q1 - 1.5 * iqr) | (xs > a.q3 + 1.5 * iqr)).sum()) if iqr > 0 else 0
         assert a.outlier_count == n
+
+
+def test_fix_log_by_export_matches_each_export(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    r = profiling.report(spark, folder, exports.BY)
+    g = GroupCleaner(r)
+    e = exports.quality_report_by_export(spark, folder).orderBy(F.desc("n_rows")).first().export_id
+    for mode in ("safe", "strict"):
+        got = [tuple(x) for x in g.fix_log(mode).where(F.col("export_id") == e).orderBy("seq")
+               .select("seq", "column_name", "action", "n_affected", "fill_value").collect()]
+        want = [tuple(x) for x in Cleaner(_alone(spark, folder, e)).fix_log(mode).orderBy("seq")
+                .select("seq", "column_name", "action", "n_affected", "fill_value").collect()]
+        assert got == want, mode
