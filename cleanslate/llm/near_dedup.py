@@ -104,7 +104,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def group_near(packs: DataFrame, percent: int) -> DataFrame:
     """bundle, place, doc_id, n_shingles, component_id and first (one row of each component)."""
-    buckets = max(8, packs.count() // 2)
+    buckets = max(8, packs.count() // 8)
     starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,17 +156,28 @@ def group_near(packs: DataFrame, percent: int) -> DataFrame:
     docs = saved(docs.withColumn("set", F.coalesce("set", "node")), "documents")
 
     def share_runs(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links the documents of each inverted list to its first."""
+        """Links each document to the first one that it shares a list with.
+
+        The first documents of its other lists are linked to that one too, so everything that
+        shares a list is connected by about one link for each document and bucket.
+        """
         keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
         place = np.frombuffer(b"".join(rows["places"]), np.int32)
         bundle = np.repeat(rows["bundle"].to_numpy(), [len(k) // 8 for k in rows["keys"]])
         order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        new = np.diff(keys, prepend=~keys[:1]) != 0
-        leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
-        found = pd.DataFrame({"bundle_a": bundle[order], "place_a": place[order],
-                              "bundle_b": bundle[leader], "place_b": place[leader]})
-        return found[~new].drop_duplicates()
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
+        times = np.diff(np.append(first, len(order)))
+        order, times = order[np.repeat(times > 1, times)], times[times > 1]
+        ends, doc = np.unique(np.rec.fromarrays([bundle[order], place[order]]), return_inverse=True)
+        if not len(ends):
+            return pd.DataFrame({c: [] for c in ("bundle_a", "place_a", "bundle_b", "place_b")})
+        leader = np.repeat(np.minimum.reduceat(doc, np.cumsum(times) - times), times)
+        least = np.arange(len(ends))
+        np.minimum.at(least, doc, leader)
+        pairs = np.concatenate([np.stack([doc, least[doc]]), np.stack([leader, least[doc]])], axis=1)
+        a, b = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+        return pd.DataFrame({"bundle_a": ends.f0[a], "place_a": ends.f1[a],
+                             "bundle_b": ends.f0[b], "place_b": ends.f1[b]})
 
     runs = asked.where("bucket >= 0").groupBy("bucket").applyInPandas(
         share_runs, "bundle_a long, place_a int, bundle_b long, place_b int")
