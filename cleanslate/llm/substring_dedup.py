@@ -22,6 +22,8 @@ from cleanslate.llm.common import bundled, unpacked
 
 #: Bytes of text hashed at once.
 BLOCK = 1 << 20
+#: Stretches of text whose windows are sorted at once.
+PART = 1 << 15
 LAST = np.iinfo(np.int64).max
 
 
@@ -100,6 +102,17 @@ def local_names(names: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndar
     return names[first], doc[first] != doc[last]
 
 
+def slices(names: np.ndarray) -> Iterator[np.ndarray]:
+    """Cuts rows into parts of about PART rows, never between rows of one name."""
+    order = np.argsort(names, kind="stable")
+    start = 0
+    while start < len(order):
+        last = names[order[min(start + PART, len(order)) - 1]]
+        stop = int(np.searchsorted(names[order], last, "right"))
+        yield order[start:stop]
+        start = stop
+
+
 def earlier_windows(text: np.ndarray, size: np.ndarray, order: np.ndarray,
                     least: int) -> np.ndarray:
     """Which windows of each stretch of text an earlier document holds, as bits.
@@ -201,12 +214,13 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
         rows = []
         for bucket, s in enumerate(parts(names)):
             done, live = np.flatnonzero(settled[s]) + s.start, np.flatnonzero(~settled[s]) + s.start
-            rows.append((packs["bundle"].iloc[0], bucket, text[live].tobytes(),
+            rows.append((packs["bundle"].iloc[0], bucket, names[live].astype(np.uint32).tobytes(),
+                         text[live].tobytes(),
                          size[live].astype(np.uint8).tobytes(), ids[live].tobytes(),
                          first[live].tobytes(), first[done].tobytes(),
                          size[done].astype(np.uint8).tobytes(),
                          whole.tobytes() if not bucket else b""))
-        return pd.DataFrame(rows, columns=["bundle", "bucket", "text", "size", "ids", "first",
+        return pd.DataFrame(rows, columns=["bundle", "bucket", "names", "text", "size", "ids", "first",
                                            "done", "done_size", "copies"])
 
     def share_text(rows: pd.DataFrame) -> pd.DataFrame:
@@ -214,7 +228,11 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
         size = np.frombuffer(b"".join(rows["size"]), np.uint8).astype(np.int64)
         ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
         text = np.frombuffer(b"".join(rows["text"]), np.uint8)
-        hits = earlier_windows(text.reshape(len(size), -1), size, ids, least) if len(size) else size
+        names = np.frombuffer(b"".join(rows["names"]), np.uint32)
+        hits = np.zeros(len(size), np.int64)
+        for part in slices(names):
+            text_part = text.reshape(len(size), -1)[part]
+            hits[part] = earlier_windows(text_part, size[part], ids[part], least)
         ends, first, bits = np.cumsum([0, *(len(b) for b in rows["size"])]), [], []
         for a, b, at, done, sizes in zip(ends, ends[1:], rows["first"], rows["done"],
                                          rows["done_size"]):
@@ -257,7 +275,7 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
               .groupBy("bucket").applyInPandas(share_names, "bundle long, bucket int, "
                                                             "shared binary, copies binary"))
     found = (packs.groupBy("bundle").cogroup(shared.groupBy("bundle")).applyInPandas(
-        ask_text, "bundle long, bucket int, text binary, size binary, ids binary, first binary, "
+        ask_text, "bundle long, bucket int, names binary, text binary, size binary, ids binary, first binary, "
                   "done binary, done_size binary, copies binary")
              .groupBy("bucket").applyInPandas(share_text, "bundle long, first binary, bits binary, "
                                                           "copies binary"))
