@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanslate.llm.common import saved
-from cleanslate.llm.tokens import Encoder
+from cleanslate.llm.tokens import encoder
 
 #: Pieces packed together in one task, and the fill from which a sequence is left alone.
 GROUP, FULL = 8192, 0.98
@@ -26,11 +26,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, room: int) -> DataFrame:
     all pieces but the first are full.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
         for batch in batches:
             rows, at = [], []
-            for i, text in enumerate(batch["text"].to_pylist()):
-                ids = encoder(text or "") + bytes(4)
+            for i, ids in enumerate(encoder(tokenizer_path)(batch["text"].to_pylist())):
+                ids += bytes(4)
                 cuts = [0, *range((len(ids) // 4 - 1) % room + 1, len(ids) // 4 + 1, room)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((k, a, b - a, crc32(ids[4 * a:4 * b])))

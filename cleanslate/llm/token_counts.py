@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanslate.llm.common import word_count
-from cleanslate.llm.tokens import Encoder
+from cleanslate.llm.tokens import encoder
 
 KEYS = ["source", "lang", "tokenizer"]
 
@@ -22,9 +22,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     name = os.path.basename(tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
         for batch in batches:
-            sizes = [len(encoder(t)) // 4 if t else 0 for t in batch["text"].to_pylist()]
+            sizes = [len(ids) // 4 for ids in encoder(tokenizer_path)(batch["text"].to_pylist())]
             yield pa.record_batch([batch["doc_id"], batch["source"], batch["lang"],
                                    pa.array([name] * len(sizes)), pa.array(sizes, pa.int64())],
                                   names=["doc_id", *KEYS, "tokens"])

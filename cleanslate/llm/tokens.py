@@ -2,35 +2,24 @@
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-WIDE_SPACE = re.compile(r"\s\s")
-
-
-class Ids(dict):
-    """Maps a word to its ids, with a fixed prefix before it, asking the tokenizer once."""
-
-    def __init__(self, tokenizer: Tokenizer, prefix: str, most: int = 1 << 19):
-        super().__init__()
-        self.tokenizer, self.prefix, self.most = tokenizer, prefix, most
+# Spark runs one task on each core; the tokenizer must not start threads of its own.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = found = encoded(self.tokenizer, self.prefix + word)
-        return found
-
-
-def encoded(tokenizer: Tokenizer, text: str) -> bytes:
-    """The ids as little-endian unsigned 32-bit numbers."""
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+WIDE_SPACE = re.compile(r"\s\s")
+#: Characters encoded at once, and words remembered before starting afresh.
+AT_ONCE, MOST_WORDS = 1 << 21, 1 << 20
 
 
 class Encoder:
-    """Encodes texts word by word.
+    """Encodes texts as little-endian unsigned 32-bit ids, word by word.
 
     Byte-level BPE never merges across a single white-space character that stands between two
     words, so their ids can be remembered.  Texts with wider white space or special tokens go to
@@ -40,16 +29,49 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.bare, self.spaced = Ids(self.tokenizer, ""), Ids(self.tokenizer, " ")
-        self.line_end = encoded(self.tokenizer, "\n")
-
-    def __call__(self, text: str) -> bytes:
-        if WIDE_SPACE.search(text) or any(s in text for s in self.special):
-            return encoded(self.tokenizer, text)
-        out = []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            out.append(self.bare[first])
-            out.extend(map(self.spaced.__getitem__, rest))
-            out.append(self.line_end)
-        return b"".join(out[:-1])
+        self.bare: dict[str, bytes] = {}  # words at the start of a line
+        self.spaced: dict[str, bytes] = {}  # words after a space
+        self.line_end, = self.encoded(["\n"])
+
+    def encoded(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; a null text counts as empty."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= AT_ONCE:
+                yield from self.some(held)
+                held, size = [], 0
+        yield from self.some(held)
+
+    def some(self, texts: list[str]) -> Iterator[bytes]:
+        split = [None if WIDE_SPACE.search(t) or any(s in t for s in self.special)
+                 else [line.split(" ") for line in t.split("\n")] for t in texts]
+        lines = [line for text in split if text for line in text]
+        self.learn(self.bare, "", {line[0] for line in lines})
+        self.learn(self.spaced, " ", {word for line in lines for word in line[1:]})
+        for text, own in zip(texts, split):
+            if own is None:
+                yield self.encoded([text])[0]
+                continue
+            out = []
+            for first, *rest in own:
+                out += self.line_end, self.bare[first]
+                out.extend(map(self.spaced.__getitem__, rest))
+            yield b"".join(out[1:])
+
+    def learn(self, known: dict[str, bytes], prefix: str, words: set[str]) -> None:
+        if len(known) > MOST_WORDS:
+            known.clear()
+        new = list(words.difference(known))
+        known.update(zip(new, self.encoded([prefix + w for w in new])))
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """One encoder for each tokenizer file and Python worker, so that tasks share its words."""
+    return Encoder(path)
