@@ -23,7 +23,7 @@ from cleanslate.llm.common import bundled, unpacked
 #: Bytes of text hashed at once.
 BLOCK = 1 << 20
 #: Stretches of text whose windows are sorted at once.
-PART = 1 << 15
+PART = 1 << 14
 LAST = np.iinfo(np.int64).max
 
 
@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
     id never remove each other's text.
     """
     packs = bundled(docs.select("doc_id", "text"), bundle_size)
-    buckets = max(8, packs.count() // 2)
+    buckets = max(8, packs.count())
     starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
 
     def parts(keys: np.ndarray) -> list[slice]:
@@ -203,8 +203,9 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
         order = np.lexsort((passages.order[doc], names))
         names, first, size, doc = names[order], first[order], size[order], doc[order]
         width = least + passages.windows - 1
-        text = passages.data[first[:, None] + np.arange(width)]
-        text *= np.arange(width) < (size + least - 1)[:, None]
+        text = np.lib.stride_tricks.sliding_window_view(passages.data, width)[first]
+        for n in range(least, width):  # bytes after a stretch's last window are not part of it
+            text[size <= n - least + 1, n] = 0
         # Of equal stretches in a bundle only the earliest asks; later documents repeat it.
         ids = passages.order[doc]
         _, one, place = np.unique(text.view(f"V{width}").ravel(), return_index=True,
