@@ -61,7 +61,8 @@ def half_even_round(c, places: int) -> Column:
     """
     c = col_of(c)
     text = F.regexp_replace(F.format_number(c, places), ",", "")
-    return F.when(c.isNull() | F.isnan(c), c).otherwise(text.cast("double"))
+    finite = F.abs(c) < float("inf")
+    return F.when(finite, F.when(finite, text).cast("double")).otherwise(c)
 
 
 def float_text(c) -> Column:

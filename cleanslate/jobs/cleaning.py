@@ -53,7 +53,7 @@ def impute_median(spark, tables_dir):
 def impute_mode(spark, tables_dir):
     c = cleaner(spark, tables_dir)
     fills = c.fill_values()
-    rows = [(f.ordinal, f.name, fills.get(f.ordinal) or "Unknown", f.missing)
+    rows = [(f.ordinal, f.name, "Unknown" if fills.get(f.ordinal) is None else fills[f.ordinal], f.missing)
             for f in c.facts if f.fill_kind == "mode"]
     return spark.createDataFrame(
         rows, "ordinal INT, column_name STRING, fill_value STRING, n_filled BIGINT")

@@ -156,7 +156,7 @@ def approx_outliers(spark, tables_dir, accuracy: int = 10_000):
     b = F.broadcast(per_col.where(numeric).join(meta, "ordinal").select(
         "ordinal", "column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
-    outside = (iqr > 0) & ((F.col("x") < F.col("q1") - cfg.iqr_factor * iqr)
+    outside = (iqr > 0) & ~F.isnan(iqr) & ((F.col("x") < F.col("q1") - cfg.iqr_factor * iqr)
                            | (F.col("x") > F.col("q3") + cfg.iqr_factor * iqr))
     cnt = cells.where(F.col("x").isNotNull()).join(b, "ordinal").groupBy(
         "ordinal", "column_name", "q1", "q3").agg(F.count_if(outside).alias("outlier_count"))

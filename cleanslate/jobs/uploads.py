@@ -7,6 +7,8 @@ is ordinary distributed work over cells.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,7 +19,6 @@ from cleanslate.sources import uploads as U
 from cleanslate.sources import workbooks as W
 
 MAP = "map<string,string>"
-MAX_DEPTH = 8
 
 
 def uploads_path(tables_dir: str) -> str:
@@ -110,7 +111,7 @@ def detect_delimiter(spark, tables_dir):
 def _records(files: DataFrame, text_col, sep_col) -> DataFrame:
     """file_id, pos (0 = header), fields."""
     recs = files.select("file_id", sep_col.alias("sep"), F.posexplode(
-        F.regexp_extract_all(text_col, F.lit(U.RECORD), 0)).alias("pos", "rec"))
+        U.split_records(text_col, sep_col)).alias("pos", "rec"))
     return recs.select("file_id", "pos", U.split_fields(F.col("rec"), F.col("sep"))
                        .alias("fields"))
 
@@ -177,7 +178,7 @@ def _json_records(files: DataFrame) -> DataFrame:
     return out.select("file_id", (F.col("pos") + 1).cast("int").alias("row_no"), "rec")
 
 
-def _flatten(recs: DataFrame, save=None) -> DataFrame:
+def _flatten(recs: DataFrame, save) -> DataFrame:
     """file_id, row_no, column_name, value, okey: leaf values with dotted names.  okey
     orders names the way flattened records list them: plain keys first, in document
     order, then the keys of nested objects.  One level per pass; the loop ends when no
@@ -187,24 +188,19 @@ def _flatten(recs: DataFrame, save=None) -> DataFrame:
         "file_id", "row_no", F.col("e.key").alias("column_name"),
         F.col("e.value").alias("value"), F.array(F.col("p")).alias("path"))
     leaves = []
-    for level in range(MAX_DEPTH):
+    for level in count():
         inner = F.from_json("value", MAP)
         is_obj = F.coalesce(F.ltrim("value").startswith("{") & inner.isNotNull(), F.lit(False))
         leaves.append(cur.where(~is_obj))
-        nested = cur.where(is_obj)
-        if save is not None:
-            nested = save(nested, f"json-level-{level}")
-            if nested.limit(1).count() == 0:
-                cur = None
-                break
+        nested = save(cur.where(is_obj), f"json-level-{level}")
+        if nested.isEmpty():
+            break
         cur = nested.select(
             "file_id", "row_no", "column_name", "path",
             F.posexplode(F.map_entries(F.from_json("value", MAP))).alias("p", "e")).select(
             "file_id", "row_no",
             F.concat(F.col("column_name"), F.lit("."), F.col("e.key")).alias("column_name"),
             F.col("e.value").alias("value"), F.concat("path", F.array("p")).alias("path"))
-    if cur is not None:
-        leaves.append(cur)
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)
@@ -304,8 +300,7 @@ def column_types(cells: DataFrame) -> DataFrame:
         F.count_if(nn).alias("n"),
         F.coalesce(F.bool_and(F.when(nn, v.rlike(INTEGER))), F.lit(False)).alias("all_int"),
         F.coalesce(F.bool_and(F.when(nn, v.rlike(U_NUMBER))), F.lit(False)).alias("all_num"),
-        F.coalesce(F.bool_and(F.when(nn, v.isin("True", "TRUE", "true", "False", "FALSE",
-                                                 "false"))), F.lit(False)).alias("all_bool"))
+        F.coalesce(F.bool_and(F.when(nn, v.isin("True", "False"))), F.lit(False)).alias("all_bool"))
     t = (F.when(F.col("n") == 0, "string").when(F.col("all_int"), "bigint")
          .when(F.col("all_num"), "double").when(F.col("all_bool"), "boolean")
          .otherwise("string"))

@@ -263,7 +263,7 @@ def bounded_broadcast(df: DataFrame, n_rows, cfg: QualityConfig = DEFAULT) -> Da
 def outlier_counts(vc: DataFrame, bounds: DataFrame, by: tuple, cfg: QualityConfig = DEFAULT,
                    n_bounds=None) -> DataFrame:
     keys = list(by) + ["ordinal"]
-    b = bounds.where(F.col("iqr") > 0)
+    b = bounds.where((F.col("iqr") > 0) & ~F.isnan("iqr"))
     b = bounded_broadcast(b, n_bounds if by else None, cfg)
     d = F.col("dval")
     return vc.join(b, keys).groupBy(*keys).agg(

@@ -7,6 +7,7 @@ expressions over that small table.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -27,8 +28,9 @@ class Workspace:
         self.folder = folder or work_folder(spark, name)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        """Writes under a new name each time: earlier results may still be read."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
 

@@ -21,16 +21,27 @@ from cleanslate.config import EXTENSION_FORMATS, NULL_TOKENS
 ODS_MIME = "application/vnd.oasis.opendocument.spreadsheet"
 DELIMITERS = ((",", "comma"), ("\t", "tab"), (";", "semicolon"), ("|", "pipe"))
 
-# One record of delimited text: unquoted runs without line breaks, or quoted spans that may
-# hold anything (quotes doubled).  Possessive quantifiers keep the matcher linear.
-RECORD = r'(?:[^"\r\n]++|"(?:[^"]++|"")*+")++'
+# A quoted span, which may hold anything (quotes doubled).  Possessive quantifiers keep the
+# matcher linear and off the stack, however long the field.
+QUOTED = r'"(?:[^"]++|"")*+"'
+
+
+def split_records(text: Column, sep: Column) -> Column:
+    """Records of delimited text.  Quotes open a span only at the start of a field; line breaks
+    outside such spans end the record."""
+    out = None
+    for s, _ in DELIMITERS:
+        field = f"(?:{QUOTED}[^{s}\r\n]*+|[^{s}\r\n]*+)"
+        found = F.regexp_extract_all(text, F.lit(f"(?=[^\r\n]){field}(?:[{s}]{field})*+"), F.lit(0))
+        out = F.when(sep == s, found) if out is None else out.when(sep == s, found)
+    return out
 
 
 def _field_pattern(sep: str) -> str:
     """A separator followed by one field: quoted (up to the next separator or the end) or
     unquoted.  Records are prefixed with the separator so every field has one before it."""
     s = "\\t" if sep == "\t" else "\\" + sep if sep in "|" else sep
-    return f'{s}("(?:[^"]|"")*"(?={s}|$)|[^{s}]*)'
+    return f'{s}({QUOTED}(?={s}|$)|[^{s}]*)'
 
 
 def text_of(content: Column) -> Column:
@@ -104,7 +115,7 @@ def detect_delimiter(text: Column, ext: Column | None = None) -> Column:
     last_nl = F.length(sample) - F.locate("\n", F.reverse(sample)) + 1
     sample = F.when(cut & (F.locate("\n", F.reverse(sample)) > 0),
                     F.substring(sample, F.lit(1), last_nl - 1)).otherwise(sample)
-    unquoted = F.regexp_replace(sample, r'"(?:[^"]|"")*"?', "")
+    unquoted = F.regexp_replace(sample, r'"(?:[^"]++|"")*+"?', "")
     lines = F.split(unquoted, r"\r?\n")
     first = F.element_at(lines, 1)
     scores = []
