@@ -135,7 +135,7 @@ def earlier_windows(text: np.ndarray, size: np.ndarray, order: np.ndarray,
     return np.bincount(stretch[hit], 2.0 ** nth[hit], len(size)).astype(np.int64)
 
 
-def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 4 << 20) -> DataFrame:
     """Removes every byte covered by `least` bytes that a document with a smaller id also holds.
 
     Matches are judged on the given texts, not on what is left of them, and never cross documents.
@@ -144,7 +144,7 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
     id never remove each other's text.
     """
     packs = bundled(docs.select("doc_id", "text"), bundle_size)
-    buckets = max(8, packs.count())
+    buckets = max(8, packs.count() // 2)
     starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
 
     def parts(keys: np.ndarray) -> list[slice]:
@@ -216,7 +216,7 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
         for bucket, s in enumerate(parts(names)):
             done, live = np.flatnonzero(settled[s]) + s.start, np.flatnonzero(~settled[s]) + s.start
             rows.append((packs["bundle"].iloc[0], bucket, names[live].astype(np.uint32).tobytes(),
-                         text[live].tobytes(),
+                         pa.compress(text[live].tobytes(), "zstd", asbytes=True),
                          size[live].astype(np.uint8).tobytes(), ids[live].tobytes(),
                          first[live].tobytes(), first[done].tobytes(),
                          size[done].astype(np.uint8).tobytes(),
@@ -228,11 +228,14 @@ def remove_repeats(docs: DataFrame, least: int = 50, bundle_size: int = 8 << 20)
         """The windows to remove: where each run of windows starts, and which of them, as bits."""
         size = np.frombuffer(b"".join(rows["size"]), np.uint8).astype(np.int64)
         ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
-        text = np.frombuffer(b"".join(rows["text"]), np.uint8)
+        width = least + least - max(1, least * 9 // 16)
+        text = np.frombuffer(b"".join(
+            pa.decompress(t, len(n) * width, "zstd", asbytes=True)
+            for t, n in zip(rows["text"], rows["size"])), np.uint8)
         names = np.frombuffer(b"".join(rows["names"]), np.uint32)
         hits = np.zeros(len(size), np.int64)
         for part in slices(names):
-            text_part = text.reshape(len(size), -1)[part]
+            text_part = text.reshape(len(size), width)[part]
             hits[part] = earlier_windows(text_part, size[part], ids[part], least)
         ends, first, bits = np.cumsum([0, *(len(b) for b in rows["size"])]), [], []
         for a, b, at, done, sizes in zip(ends, ends[1:], rows["first"], rows["done"],
