@@ -57,6 +57,22 @@ def numbered(df: DataFrame, order: list[Column], column: str) -> DataFrame:
             .drop("_part", "_before", "_at"))
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `size` bytes, or of one row.
+
+    Python objects made of a text's words take many times its bytes, so a task handles few at once.
+    """
+    for batch in batches:
+        left = [batch]
+        while left:
+            piece = left.pop()
+            half = piece.num_rows // 2
+            if half and piece.nbytes > size:
+                left += piece.slice(half), piece.slice(0, half)
+            else:
+                yield piece
+
+
 def bundled(docs: DataFrame, size: int = 8 << 20) -> DataFrame:
     """Packs documents into rows (bundle, payload) of about `size` bytes and saves them.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanslate.llm.common import saved
+from cleanslate.llm.common import in_pieces, saved
 from cleanslate.llm.tokens import encoder
 
 #: Pieces packed together in one task, and the fill from which a sequence is left alone.
@@ -26,7 +26,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, room: int) -> DataFrame:
     all pieces but the first are full.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             rows, at = [], []
             for i, ids in enumerate(encoder(tokenizer_path)(batch["text"].to_pylist())):
                 ids += bytes(4)
