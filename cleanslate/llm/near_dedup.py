@@ -29,7 +29,7 @@ class Hashes(dict):
     """Remembers the hash of each word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1 << 20:
+        if len(self) >= 1 << 17:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found

@@ -15,7 +15,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 WIDE_SPACE = re.compile(r"\s\s")
 #: Characters encoded at once, and words remembered before starting afresh.
-AT_ONCE, MOST_WORDS = 1 << 21, 1 << 20
+AT_ONCE, MOST_WORDS = 1 << 21, 1 << 18
 
 
 class Encoder:
