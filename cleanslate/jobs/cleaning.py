@@ -100,7 +100,8 @@ def export_cleaned(spark, tables_dir, mode: str = "strict", out_folder: str | No
     folder = out_folder or work_folder(spark, f"export-{mode}")
     with c.hold():
         path = files.export(c.clean(mode), folder, "staff_records",
-                            files.output_format("parquet"), c.table.order_key)
+                            files.output_format("parquet"),
+                            c.table.order_key if mode == "strict" else None)
     return files.read_back(spark, path, "parquet")
 
 

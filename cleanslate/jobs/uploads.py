@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -109,23 +109,30 @@ def detect_delimiter(spark, tables_dir):
 # -- delimited text -----------------------------------------------------------------
 
 def _records(files: DataFrame, text_col, sep_col) -> DataFrame:
-    """file_id, pos (0 = header), fields."""
-    recs = files.select("file_id", sep_col.alias("sep"), F.posexplode(
+    """file_id, format, pos (0 = header), fields."""
+    recs = files.select("file_id", "format", sep_col.alias("sep"), F.posexplode(
         U.split_records(text_col, sep_col)).alias("pos", "rec"))
-    return recs.select("file_id", "pos", U.split_fields(F.col("rec"), F.col("sep"))
+    return recs.select("file_id", "format", "pos", U.split_fields(F.col("rec"), F.col("sep"))
                        .alias("fields"))
 
 
 def _delimited_cells(recs: DataFrame) -> DataFrame:
+    """Cells under their header names; filled cells beyond the header get a name by position."""
     header = recs.where(F.col("pos") == 0).select(
         "file_id", F.col("fields").alias("raw_names"),
         U.unique_names(F.col("fields")).alias("names"))
     data = recs.where(F.col("pos") > 0).join(header, "file_id")
-    cells = data.select("file_id", F.col("pos").cast("int").alias("row_no"), "fields",
-                        F.posexplode("names").alias("i", "column_name"))
-    return cells.select(
-        "file_id", "row_no", (F.col("i") + 1).cast("int").alias("col_no"), "column_name",
-        U.null_token(F.try_element_at("fields", (F.col("i") + 1).cast("int"))).alias("value"))
+    width = F.greatest(F.size("names"), F.size("fields"))
+    cells = data.select("file_id", F.col("pos").cast("int").alias("row_no"), "names", "fields",
+                        F.explode(F.sequence(F.lit(0), width - 1)).alias("i"))
+    named = F.col("i") < F.size("names")
+    name = F.when(named, F.get("names", "i")).otherwise(
+        F.concat(F.lit("Unnamed: "), F.col("i").cast("string")))
+    cells = cells.select(
+        "file_id", "row_no", (F.col("i") + 1).cast("int").alias("col_no"),
+        name.alias("column_name"), U.null_token(F.get("fields", "i")).alias("value"),
+        named.alias("named"))
+    return cells.where(F.col("named") | F.col("value").isNotNull()).drop("named")
 
 
 def _delimited_headers(recs: DataFrame) -> DataFrame:
@@ -143,8 +150,10 @@ def csv_records(spark, tables_dir) -> DataFrame:
 
 
 def tsv_records(spark, tables_dir) -> DataFrame:
-    f = load(spark, tables_dir).where(U.extension(F.col("file_name")) == ".tsv")
-    text = U.decode(F.col("content"), F.lit("UTF-8"))
+    """Records of uploads named .tsv, whatever text they hold; workbooks are no text."""
+    f = classified(spark, tables_dir).where(
+        (F.col("extension") == ".tsv") & ~F.col("format").isin("xlsx", "ods"))
+    text = U.decode(F.col("content"), U.detect_encoding(F.col("content")))
     return _records(f, text, F.lit("\t"))
 
 
@@ -153,19 +162,36 @@ def read_csv(spark, tables_dir):
 
 
 def read_tsv(spark, tables_dir):
-    return _delimited_cells(tsv_records(spark, tables_dir))
+    """Cells of uploads named .tsv; a workbook under such a name is read as a workbook."""
+    books = _workbook_files(spark, tables_dir, ["xlsx", "ods"]).where(
+        F.col("extension") == ".tsv")
+    return _delimited_cells(tsv_records(spark, tables_dir)).unionByName(W.cells(books))
 
 
 # -- JSON -----------------------------------------------------------------------------
 
+def _entries(text: Column) -> Column:
+    """A JSON object's keys in document order, each with its value as text and its JSON type.
+
+    The type tells an object or array from a string that only looks like one."""
+    values = F.from_json(text, MAP)
+    types = F.transform(F.map_values(F.from_json(text, "map<string,variant>")),
+                        lambda v: F.schema_of_variant(v))
+    return F.arrays_zip(F.map_keys(values).alias("key"), F.map_values(values).alias("value"),
+                        types.alias("type"))
+
+
+def _record_lists(body: Column) -> Column:
+    """The entries of a JSON object that hold a non-empty array."""
+    return F.filter(_entries(body), lambda e: F.coalesce(
+        e["type"].startswith("ARRAY") & (F.json_array_length(e["value"]) > 0), F.lit(False)))
+
+
 def _json_records(files: DataFrame) -> DataFrame:
     """file_id, row_no, rec (JSON text of each record)."""
     text = F.col("text")
     body = F.regexp_replace(text, r"^\s+|\s+$", "")
-    entries = F.map_entries(F.from_json(body, MAP))
-    first_list = F.filter(entries, lambda e: F.coalesce(
-        F.ltrim(e["value"]).startswith("[") & (F.json_array_length(e["value"]) > 0),
-        F.lit(False)))
+    first_list = _record_lists(body)
     unwrapped = F.when(F.size(first_list) > 0,
                        F.from_json(F.element_at(first_list, 1)["value"], "array<string>")
                        ).otherwise(F.array(body))
@@ -183,24 +209,25 @@ def _flatten(recs: DataFrame, save) -> DataFrame:
     orders names the way flattened records list them: plain keys first, in document
     order, then the keys of nested objects.  One level per pass; the loop ends when no
     nested object is left (`save` materializes each level's nested rows)."""
-    entry = F.posexplode(F.map_entries(F.from_json("rec", MAP))).alias("p", "e")
+    entry = F.posexplode(_entries(F.col("rec"))).alias("p", "e")
     cur = recs.select("file_id", "row_no", entry).select(
         "file_id", "row_no", F.col("e.key").alias("column_name"),
-        F.col("e.value").alias("value"), F.array(F.col("p")).alias("path"))
+        F.col("e.value").alias("value"), F.col("e.type").alias("type"),
+        F.array(F.col("p")).alias("path"))
     leaves = []
     for level in count():
-        inner = F.from_json("value", MAP)
-        is_obj = F.coalesce(F.ltrim("value").startswith("{") & inner.isNotNull(), F.lit(False))
+        is_obj = F.coalesce(F.col("type").startswith("OBJECT"), F.lit(False))
         leaves.append(cur.where(~is_obj))
         nested = save(cur.where(is_obj), f"json-level-{level}")
         if nested.isEmpty():
             break
         cur = nested.select(
             "file_id", "row_no", "column_name", "path",
-            F.posexplode(F.map_entries(F.from_json("value", MAP))).alias("p", "e")).select(
+            F.posexplode(_entries(F.col("value"))).alias("p", "e")).select(
             "file_id", "row_no",
             F.concat(F.col("column_name"), F.lit("."), F.col("e.key")).alias("column_name"),
-            F.col("e.value").alias("value"), F.concat("path", F.array("p")).alias("path"))
+            F.col("e.value").alias("value"), F.col("e.type").alias("type"),
+            F.concat("path", F.array("p")).alias("path"))
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)
@@ -249,10 +276,7 @@ def unwrap_json(spark, tables_dir):
     f = json_files(spark, tables_dir).where(F.col("format") == "json")
     body = F.regexp_replace(F.col("text"), r"^\s+|\s+$", "")
     f = f.where(body.startswith("{"))
-    entries = F.map_entries(F.from_json(body, MAP))
-    first_list = F.filter(entries, lambda e: F.coalesce(
-        F.ltrim(e["value"]).startswith("[") & (F.json_array_length(e["value"]) > 0),
-        F.lit(False)))
+    first_list = _record_lists(body)
     hit = F.element_at(first_list, 1)
     return f.select("file_id",
                     F.when(F.size(first_list) > 0, hit["key"]).alias("source_key"),
@@ -310,8 +334,7 @@ def column_types(cells: DataFrame) -> DataFrame:
 
 def text_cells(spark, tables_dir) -> DataFrame:
     csv = read_csv(spark, tables_dir)
-    tsv = read_tsv(spark, tables_dir).join(csv.select("file_id").distinct(), "file_id",
-                                           "left_anti")
+    tsv = _delimited_cells(tsv_records(spark, tables_dir).where(F.col("format") != "delimited"))
     return csv.unionByName(tsv)
 
 
@@ -320,9 +343,9 @@ def normalize_cells(spark, tables_dir):
 
 
 def all_cells(spark, tables_dir) -> DataFrame:
-    """Cells of every parseable upload, whatever its format (written once per run)."""
+    """Cells of every parseable upload, each read by its format (written once per run)."""
     return run(spark, tables_dir).saved("cells", lambda: (
-        text_cells(spark, tables_dir)
+        read_csv(spark, tables_dir)
         .unionByName(read_json(spark, tables_dir))
         .unionByName(read_workbooks(spark, tables_dir))))
 
@@ -377,17 +400,20 @@ def require_rows(spark, tables_dir, quarantine: str | None = None):
 
 def ingest_uploads(spark, tables_dir):
     """Every accepted upload as typed cells: file_id, format, row_no, col_no, column_name,
-    value (null tokens mapped), col_type and the value parsed to that type."""
+    value (null tokens mapped), col_type and the value parsed to that type: `whole` holds
+    integers exactly, `number` any number, `flag` booleans."""
     acc = acceptance(spark, tables_dir).where(F.col("status") == "accepted").select(
         "file_id", "format")
     cells = all_cells(spark, tables_dir).join(acc, "file_id")
     types = column_types(cells).select("file_id", "col_no", "col_type")
     out = cells.join(types, ["file_id", "col_no"])
     v = F.col("value")
+    bare = F.regexp_replace(v, r"^\s+|\s+$", "")
     return out.select(
         "file_id", "format", "row_no", "col_no", "column_name", "value", "col_type",
-        F.when(F.col("col_type").isin("bigint", "double"),
-               F.regexp_replace(v, r"^\s+|\s+$", "").try_cast("double")).alias("number"),
+        F.when(F.col("col_type") == "bigint", bare.try_cast("bigint")).alias("whole"),
+        F.when(F.col("col_type").isin("bigint", "double"), bare.try_cast("double"))
+        .alias("number"),
         F.when(F.col("col_type") == "boolean", F.lower(v) == "true").alias("flag"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cleanslate.config import NULL_TOKENS
 from cleanslate.jobs import uploads as J
 from cleanslate.sources.tables import ROW_ID, flatten_nested
+from cleanslate.sources.uploads import detect_delimiter
 
 
 def extension_of(path: str) -> str:
@@ -34,10 +35,23 @@ def _nulls(df: DataFrame) -> DataFrame:
                        if c != ROW_ID else F.col(ROW_ID) for c in df.columns])
 
 
+def _json_layout(lines: DataFrame) -> str:
+    """How a .json path holds its records: 'lines', 'array', or 'object' for anything else."""
+    head = [r.value.strip() for r in lines.where(F.trim("value") != "").limit(2).collect()]
+    if head and head[0].startswith("["):
+        return "array"
+    whole = head and all(h.startswith("{") and h.endswith("}") for h in head)
+    return "lines" if whole and len(head) == 2 else "object"
+
+
 def load_path(spark: SparkSession, path: str, sep: str | None = None,
-              encoding: str = "UTF-8") -> tuple[DataFrame, str]:
+              encoding: str | None = None) -> tuple[DataFrame, str]:
     """(table, format label) for a file or folder.  Text columns stay strings; the
-    profiler infers semantic types itself.  Headers are trimmed."""
+    profiler infers semantic types itself.  Headers are trimmed.
+
+    Unless given, the separator is found from the first lines and the encoding from all.
+    Delimited files are split over tasks unless a quoted field may span lines.  A JSON object
+    is unwrapped like an uploaded one."""
     ext = extension_of(path)
     if ext == ".parquet":
         df = spark.read.parquet(path)
@@ -45,15 +59,23 @@ def load_path(spark: SparkSession, path: str, sep: str | None = None,
                                               F.col("_metadata.row_index").alias("row"))), \
             "Parquet"
     if ext in (".csv", ".tsv"):
-        delim = sep or ("\t" if ext == ".tsv" else ",")
+        lines = spark.read.text(path)
+        facts = lines.agg(
+            F.coalesce(F.bool_and(F.is_valid_utf8("value")), F.lit(True)).alias("utf8"),
+            F.coalesce(F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1), F.lit(False))
+            .alias("spans")).first()
+        encoding = encoding or ("UTF-8" if facts.utf8 else "ISO-8859-1")
+        head = lines.limit(100).agg(F.concat_ws("\n", F.collect_list("value")).alias("text"))
+        delim = sep or head.select(detect_delimiter(F.col("text"), F.lit(ext))).first()[0]
         df = (spark.read.option("header", "true").option("sep", delim)
-              .option("quote", '"').option("escape", '"').option("multiLine", "true")
+              .option("quote", '"').option("escape", '"').option("multiLine", str(facts.spans).lower())
               .option("encoding", encoding).option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false").csv(path))
         df = df.toDF(*[c.strip() for c in df.columns])
         return _nulls(_text_row_id(df)), ext[1:].upper()
-    if ext in (".json", ".jsonl"):
-        multi = ext == ".json"
+    held = "lines" if ext == ".jsonl" else ext == ".json" and _json_layout(spark.read.text(path))
+    if held in ("lines", "array"):
+        multi = held == "array"
         df = flatten_nested(spark.read.option("multiLine", str(multi).lower()).json(path))
         return _text_row_id(df), "JSON"
     return load_bytes(spark, path)

@@ -151,17 +151,19 @@ def split_fields(record: Column, sep: Column) -> Column:
 
 
 def unique_names(names: Column) -> Column:
-    """Trim header names; a repeat of an earlier name gets .1, .2, ...; a blank name
-    becomes 'Unnamed: i' (0-based position)."""
-    trimmed = F.transform(names, lambda n, i: F.when(
-        F.coalesce(F.trim(n), F.lit("")) == "", F.concat(F.lit("Unnamed: "), i.cast("string")))
-        .otherwise(F.regexp_replace(n, r"^\s+|\s+$", "")))
-
-    def suffixed(n, i):
-        earlier = F.size(F.filter(F.slice(trimmed, 1, i), lambda m: m == n))
-        return F.when(earlier > 0, F.concat(n, F.lit("."), earlier.cast("string"))).otherwise(n)
-
-    return F.transform(trimmed, suffixed)
+    """Trim header names; a repeat of an earlier name gets the first of .1, .2, ... that makes
+    a name no other header has.  Blank names stay blank and count as equal."""
+    trimmed = F.transform(names, lambda n: F.regexp_replace(
+        F.coalesce(n, F.lit("")), r"^\s+|\s+$", ""))
+
+    def add(done, name):
+        suffixed = F.transform(F.sequence(F.lit(1), 2 * F.size(trimmed)),
+                               lambda k: F.concat(name, F.lit("."), k.cast("string")))
+        free = F.array_except(F.array_except(suffixed, done), trimmed)
+        return F.array_append(done, F.when(F.array_contains(done, name), F.get(free, F.lit(0)))
+                              .otherwise(name))
+
+    return F.aggregate(trimmed, F.array().cast("array<string>"), add)
 
 
 def null_token(value: Column) -> Column:
