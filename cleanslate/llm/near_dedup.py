@@ -23,6 +23,8 @@ from cleanslate.llm.components import components
 WORDS, SKETCH, RUN = 5, 128, 4
 #: Documents of a cluster that are compared at once; larger clusters are compared in blocks.
 BLOCK = 1024
+#: Shingles whose owners are counted at once.
+SLICE = 1024
 
 
 class Hashes(dict):
@@ -69,12 +71,12 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     out = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, (start, start + 4096))
-        held = np.zeros((len(sets), 4096), np.float32)
-        held[owner[a:b], column[a:b] - start] = 1
-        used = np.unique(owner[a:b])
-        out[np.ix_(used, used)] += held[used] @ held[used].T
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, SLICE):
+        a, b = np.searchsorted(column, (start, start + SLICE))
+        used, place = np.unique(owner[a:b], return_inverse=True)
+        held = np.zeros((len(used), SLICE), np.float32)
+        held[place, column[a:b] - start] = 1
+        out[np.ix_(used, used)] += held @ held.T
     return out
 
 
@@ -89,8 +91,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     root, left = np.arange(len(sets)), np.flatnonzero(likely.any(axis=0))
     if len(left):
         sizes = np.array([len(sets[i]) for i in left], np.float64)
-        shared = overlaps([sets[i] for i in left]).astype(np.float64)
-        link = (100 * shared >= percent * (sizes[:, None] + sizes - shared)) & likely[np.ix_(left, left)]
+        shared = overlaps([sets[i] for i in left])
+        link = likely[np.ix_(left, left)]
+        for i, row in enumerate(shared):
+            row = row.astype(np.float64)  # exact for sets of any size
+            link[i] &= 100 * row >= percent * (sizes[i] + sizes - row)
         new = np.ones(len(left), bool)
         for i in range(len(left)):
             front = np.zeros(len(left), bool)
