@@ -193,30 +193,30 @@ def group_near(packs: DataFrame, percent: int) -> DataFrame:
     clusters = components(edges)
 
     sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda other: F.struct(F.least(block, other).alias("low"),
-                                               F.greatest(block, other).alias("high")))
-    members = (clusters.join(sizes, "root").withColumn("pairs", pairs)
+    members = (clusters.join(sizes, "root")
                .join(docs.where("node = set").select("node", "bundle", "place"), "node")
-               .select("bundle", F.struct("place", "node", "root", "pairs").alias("member"))
+               .select("bundle", F.struct("place", "node", "root", "blocks").alias("member"))
                .groupBy("bundle").agg(F.collect_list("member").alias("members")))
 
     def fetch(packs: pa.Table, members: pa.Table) -> pa.Table:
-        """The full sets of a bundle's documents that are in clusters, for every pair of blocks."""
-        known, rows = Hashes(), []
+        """The full sets of a bundle's documents that are in clusters, each set once."""
+        known, found, values = Hashes(), [], []
         if packs.num_rows and members.num_rows:
+            found = members["members"][0].as_py()
             texts = unpacked(packs["payload"][0].as_py())["text"]
-            for m in members["members"][0].as_py():
-                values = shingles(texts[m["place"]], known).tobytes()
-                rows += [{"root": m["root"], "low": p["low"], "high": p["high"], "node": m["node"],
-                          "values": values} for p in m["pairs"]]
-        return pa.Table.from_pylist(rows, pa.schema(
-            [("root", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("node", pa.int64()),
-             ("values", pa.binary())]))
+            values = [shingles(texts[m["place"]], known).tobytes() for m in found]
+        return pa.table({"root": pa.array([m["root"] for m in found], pa.int64()),
+                         "blocks": pa.array([m["blocks"] for m in found], pa.int32()),
+                         "node": pa.array([m["node"] for m in found], pa.int64()),
+                         "values": pa.array(values, pa.binary())})
 
     full = packs.groupBy("bundle").cogroup(members.groupBy("bundle")).applyInArrow(
-        fetch, "root long, low int, high int, node long, values binary")
+        fetch, "root long, blocks int, node long, values binary")
+    # Every pair of blocks meets once; Spark repeats the sets while it writes the shuffle.
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    full = (full.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("root", F.least(block, "other").alias("low"),
+                    F.greatest(block, "other").alias("high"), "node", "values"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
