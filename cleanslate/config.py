@@ -92,14 +92,6 @@ class QualityConfig:
     title_case: bool = True
     top_issue_columns: int = 15
     digest_columns: int = 5
-    # Quartiles: columns with at most this many distinct parsed values use the exact
-    # frequency-weighted percentile; wider columns are narrowed with a sketch first.
-    exact_quantile_max_distinct: int = 2_000_000
-    quantile_sketch_accuracy: int = 100_000
-    # Rows per range bucket of the ordered forward fill.
-    fill_bucket_rows: int = 1_000_000
-    # Largest row count a side may have to be broadcast.
-    broadcast_max_rows: int = 1_000_000
     boolean_words: tuple = BOOLEAN_WORDS
     gender_words: tuple = GENDER_WORDS
     positive_name_parts: tuple = POSITIVE_NAME_PARTS

@@ -11,12 +11,13 @@ from cleanslate.operators.clean import Cleaner, check_mode
 from cleanslate.operators.fill import forward_fill
 from cleanslate.session import work_folder
 from cleanslate.sinks import files
+from cleanslate.sources.tables import table_version
 
 _CLEANERS: dict = {}
 
 
 def cleaner(spark: SparkSession, tables_dir: str) -> Cleaner:
-    key = (spark.sparkContext.applicationId, staff_path(tables_dir))
+    key = table_version(spark, staff_path(tables_dir))
     if key not in _CLEANERS:
         _CLEANERS[key] = Cleaner(report(spark, tables_dir))
     return _CLEANERS[key]
@@ -65,7 +66,7 @@ def fill_datetime(spark, tables_dir):
     dates = [f.name for f in c.facts if f.fill_kind == "datetime"]
     key = c.table.order_key
     rows = c.unique_rows().select(quote(key), *[quote(n) for n in dates])
-    return forward_fill(rows, key, dates, (), c.cfg.fill_bucket_rows)
+    return forward_fill(rows, key, dates)
 
 
 def trim_text(spark, tables_dir):

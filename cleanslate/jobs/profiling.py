@@ -2,7 +2,7 @@
 
 Each job takes a Spark session and the folder holding the tables and returns a DataFrame.
 Jobs over the same folder in one session share one profile: the first builds and writes it,
-the others read it.
+the others read it.  Changed files get a profile of their own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from cleanslate.config import DEFAULT
 from cleanslate.model import DATETIME, Table
 from cleanslate.operators import advice, issues as iss, profile as prof
 from cleanslate.plans.report import QualityReport
-from cleanslate.sources.tables import flatten_nested, staff_records, staff_table
+from cleanslate.sources.tables import flatten_nested, staff_records, staff_table, table_version
 
 _REPORTS: dict = {}
 
@@ -25,7 +25,7 @@ def staff_path(tables_dir: str) -> str:
 
 def report(spark: SparkSession, tables_dir: str, by=()) -> QualityReport:
     """The quality report of the staff table (or of each export), shared within a session."""
-    key = (spark.sparkContext.applicationId, staff_path(tables_dir), tuple(by))
+    key = (table_version(spark, staff_path(tables_dir)), tuple(by))
     if key not in _REPORTS:
         _REPORTS[key] = QualityReport(staff_table(spark, staff_path(tables_dir), by), spark)
     return _REPORTS[key]

@@ -17,6 +17,7 @@ from cleanslate.functions import NUMBER as U_NUMBER
 from cleanslate.plans.report import QualityReport, Workspace
 from cleanslate.sources import uploads as U
 from cleanslate.sources import workbooks as W
+from cleanslate.sources.tables import table_version
 
 MAP = "map<string,string>"
 
@@ -73,7 +74,7 @@ class UploadRun:
 def run(spark, tables_dir) -> UploadRun:
     if isinstance(tables_dir, UploadRun):
         return tables_dir
-    key = (spark.sparkContext.applicationId, tables_dir)
+    key = table_version(spark, uploads_path(tables_dir))
     if key not in _RUNS:
         _RUNS[key] = UploadRun(spark, tables_dir)
     return _RUNS[key]

@@ -4,8 +4,8 @@ Decisions come from the profile of the input (types, missing counts, empty and c
 flags); medians, modes and the title-case gate of strict mode come from the de-duplicated
 rows.  The profile has one row per column, so the plan is built on the driver from it; the
 data rows never leave the executors.  Both modes end in one lazy `select` (strict mode adds
-the de-duplication, which reuses the duplicate sets of the profile, and a bucketed forward
-fill for date columns).
+the de-duplication, which reuses the duplicate sets of the profile, and a forward fill
+in ranges for date columns).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cleanslate.config import DEFAULT, QualityConfig
 from cleanslate.functions import float_text, half_even_round, strip, title
-from cleanslate.model import BOOLEAN, NUMBER, Table, quote
+from cleanslate.model import BOOLEAN, NESTED, NUMBER, Table, quote
 from cleanslate.operators.fill import forward_fill
 from cleanslate.operators.profile import parse_number, trimmed_distinct
 from cleanslate.operators.quantiles import exact_quantiles
@@ -54,12 +54,14 @@ class ColumnFacts:
 
     @property
     def textual(self) -> bool:
-        return self.inferred_type in ("text", "categorical") and not self.degenerate
+        return (self.inferred_type in ("text", "categorical") and not self.degenerate
+                and self.kind != NESTED)
 
     @property
     def fill_kind(self):
-        """How strict mode fills this column's gaps, or None."""
-        if self.degenerate or self.missing <= 0:
+        """How strict mode fills this column's gaps, or None.  Arrays, maps, structs and
+        binary values are left as they are."""
+        if self.degenerate or self.missing <= 0 or self.kind == NESTED:
             return None
         t = self.inferred_type
         if t == "numeric":
@@ -203,7 +205,7 @@ class Cleaner:
             cols.append(c.alias(f.name))
         rows = rows.select(*cols)
         dates = [f.name for f in keep if f.fill_kind == "datetime"]
-        rows = forward_fill(rows, self.table.order_key, dates, (), self.cfg.fill_bucket_rows)
+        rows = forward_fill(rows, self.table.order_key, dates)
         return self._finish(rows, keep=keep, title_cols=self._title_gate(self._u_trimmed))
 
     def clean(self, mode: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Forward fill in file order without a global window.
 
-`Window.orderBy(key)` with no partition moves every row to one task.  Instead the order key
-is cut into ranges of roughly `bucket_rows` rows.  Within a range an ordinary partitioned
-window carries the last value forward; each range's last non-null value is carried into the
-later ranges through a table with one row per range, which is tiny.  Leading nulls of a
+`Window.orderBy(key)` with no partition moves every row to one task.  Instead Spark range-partitions
+the rows by (group, key), which gives parts of similar row counts however the keys are spread and
+splits large groups.  Within a part an ordinary window carries the last value forward; each part's
+last value reaches later parts through a table with one row per group and part.  Leading nulls of a
 group take its first non-null value (back fill).
 """
 
@@ -13,44 +13,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cleanslate.model import quote
+from cleanslate.session import work_folder
 
-def forward_fill(df: DataFrame, key: str, cols: list, by=(), bucket_rows: int = 1_000_000
+
+def forward_fill(df: DataFrame, key: str, cols: list, by=(), parts: int | None = None
                  ) -> DataFrame:
-    """df with each of `cols` forward-filled, then back-filled, in `key` order per group."""
+    """df with each of `cols` forward-filled, then back-filled, in `key` order per group.
+
+    The ranged rows are written to the shared work folder, so that every later step, and a retry
+    after a lost executor, sees the same parts.  `parts` defaults to the shuffle partitions."""
     if not cols:
         return df
-    by = list(by)
-    span = df.groupBy(*by).agg(F.min(key).alias("_kmin"), F.max(key).alias("_kmax"),
-                               F.count(F.lit(1)).alias("_rows"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(bucket_rows)))
-    width = F.greatest(F.lit(1.0), (F.col("_kmax") - F.col("_kmin") + 1) / buckets)
-    span = span.select(*by, "_kmin", width.alias("_width"))
-    span = F.broadcast(span) if not by else span
-    keyed = (df.join(span, by) if by else df.crossJoin(span)).withColumn(
-        "_bucket", F.floor((F.col(key) - F.col("_kmin")) / F.col("_width")).cast("long"))
-
-    inner = Window.partitionBy(*by, "_bucket").orderBy(key).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    filled = keyed
-    for c in cols:
-        filled = filled.withColumn(f"_in_{c}", F.last(F.col(c), ignorenulls=True).over(inner))
+    spark, by = df.sparkSession, [quote(b) for b in by]
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = quote(key)
+    folder = work_folder(spark, "fill")
+    ranged = df.repartitionByRange(parts, *by, order).withColumn("_part", F.spark_partition_id())
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
 
     aggs = []
-    for c in cols:
-        seen = F.when(F.col(c).isNotNull(), F.col(key))
-        aggs += [F.max_by(F.col(c), seen).alias(f"_last_{c}"),
-                 F.min_by(F.col(c), seen).alias(f"_head_{c}")]
-    ends = keyed.groupBy(*by, "_bucket").agg(*aggs)
-    prior = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    carry = ends.select(*by, "_bucket", *[
-        F.last(f"_last_{c}", ignorenulls=True).over(prior).alias(f"_carry_{c}") for c in cols],
-        *[F.first(f"_head_{c}", ignorenulls=True).over(whole).alias(f"_first_{c}")
-          for c in cols])
-    out = filled.join(carry, by + ["_bucket"], "left")
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(f"_in_{c}"), F.col(f"_carry_{c}"),
-                                           F.col(f"_first_{c}")))
-    return out.select(*df.columns)
+    for i, c in enumerate(cols):
+        seen = F.when(F.col(quote(c)).isNotNull(), F.col(order))
+        aggs += [F.max_by(quote(c), seen).alias(f"_last{i}"),
+                 F.min_by(quote(c), seen).alias(f"_head{i}")]
+    ends = ranged.groupBy(*by, "_part").agg(*aggs)
+    in_order = Window.partitionBy(*by).orderBy("_part")
+    prior = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = ends.select(*by, "_part", *[
+        F.coalesce(F.last(f"_last{i}", ignorenulls=True).over(prior),
+                   F.first(f"_head{i}", ignorenulls=True).over(whole)).alias(f"_carry{i}")
+        for i in range(len(cols))])
+
+    inner = Window.partitionBy(*by, "_part").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    same = [F.col(f"r.{b}").eqNullSafe(F.col(f"c.{b}")) for b in [*by, "_part"]]
+    filled = {c: F.coalesce(F.last(F.col(quote(c)), ignorenulls=True).over(inner), f"_carry{i}")
+              for i, c in enumerate(cols)}
+    joined = ranged.alias("r").join(carry.alias("c"), same).select("r.*", *[
+        f"_carry{i}" for i in range(len(cols))])
+    return joined.select(*[filled[c].alias(c) if c in filled else F.col(quote(c))
+                           for c in df.columns])

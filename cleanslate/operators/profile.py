@@ -186,7 +186,6 @@ class ProfileParts:
     sets: DataFrame
     groups: DataFrame
     meta: DataFrame
-    n_eligible: int | None = None   # per-group columns given quartiles, once counted
 
 
 def parts(table: Table, spark, cfg: QualityConfig = DEFAULT, meta: DataFrame = None,
@@ -220,30 +219,14 @@ def typed_columns(p: ProfileParts, cfg: QualityConfig = DEFAULT) -> DataFrame:
     return df.withColumn("inferred_type", inferred_type(cfg))
 
 
-def quartile_bounds(p: ProfileParts, typed: DataFrame, cfg: QualityConfig = DEFAULT,
-                    freq: DataFrame = None, narrow_only: bool | None = None) -> DataFrame:
-    """by..., ordinal, n_values, q1, q3, iqr, lo, hi for numeric columns with enough values.
-
-    `typed` should be a small materialized table: it decides which columns qualify and
-    whether any of them is wide enough to need the sketch-bracketed path."""
+def quartile_bounds(p: ProfileParts, typed: DataFrame, cfg: QualityConfig = DEFAULT) -> DataFrame:
+    """by..., ordinal, n_values, q1, q3, iqr, lo, hi for numeric columns with enough values."""
     by = list(p.table.by)
     keys = by + ["ordinal"]
     eligible = typed.where((F.col("inferred_type") == "numeric")
-                           & (F.col("parsed") >= cfg.outlier_min_values))
-    if narrow_only is None:
-        narrow_only = eligible.where(
-            F.col("unique_count") > cfg.exact_quantile_max_distinct).limit(1).count() == 0
-    eligible = eligible.select(*keys)
-    n_eligible = None if not by else eligible.count()
-    eligible = bounded_broadcast(eligible, n_eligible, cfg)
-    p.n_eligible = n_eligible
-    freq = (freq if freq is not None else p.vc).join(eligible, keys, "left_semi")
-    raw = None
-    if not narrow_only:
-        raw = p.cells.join(eligible, keys, "left_semi").select(
-            *keys, parse_number(F.col("sval"), F.col("kind")).alias("dval"))
-    q = exact_quantiles(freq.select(*keys, "dval", "n"), keys, (0.25, 0.75), raw,
-                        cfg.exact_quantile_max_distinct, cfg.quantile_sketch_accuracy)
+                           & (F.col("parsed") >= cfg.outlier_min_values)).select(*keys)
+    freq = p.vc.join(one_per_column(eligible, by), keys, "left_semi")
+    q = exact_quantiles(freq, keys, (0.25, 0.75))
     q1, q3 = F.col("q")[0], F.col("q")[1]
     iqr = q3 - q1
     return q.select(*keys, "n_values", q1.alias("q1"), q3.alias("q3"), iqr.alias("iqr"),
@@ -251,27 +234,21 @@ def quartile_bounds(p: ProfileParts, typed: DataFrame, cfg: QualityConfig = DEFA
                     (q3 + cfg.iqr_factor * iqr).alias("hi"))
 
 
-def bounded_broadcast(df: DataFrame, n_rows, cfg: QualityConfig = DEFAULT) -> DataFrame:
-    """Broadcast a per-column table when its size is known to be small: with no groups it
-    has at most one row per column (n_rows None); with groups its counted rows must stay
-    under the configured bound, otherwise it is joined by shuffle."""
-    if n_rows is None or n_rows <= cfg.broadcast_max_rows:
-        return F.broadcast(df)
-    return df
+def one_per_column(df: DataFrame, by) -> DataFrame:
+    """Broadcasts a per-column table of an ungrouped profile, which has one row per column.
+    With groups its size is unknown, and Spark chooses the join."""
+    return df if by else F.broadcast(df)
 
 
-def outlier_counts(vc: DataFrame, bounds: DataFrame, by: tuple, cfg: QualityConfig = DEFAULT,
-                   n_bounds=None) -> DataFrame:
+def outlier_counts(vc: DataFrame, bounds: DataFrame, by: tuple) -> DataFrame:
     keys = list(by) + ["ordinal"]
-    b = bounds.where((F.col("iqr") > 0) & ~F.isnan("iqr"))
-    b = bounded_broadcast(b, n_bounds if by else None, cfg)
+    b = one_per_column(bounds.where((F.col("iqr") > 0) & ~F.isnan("iqr")), by)
     d = F.col("dval")
     return vc.join(b, keys).groupBy(*keys).agg(
         F.sum(F.when((d < F.col("lo")) | (d > F.col("hi")), F.col("n")).otherwise(0))
         .alias("outlier_count"))
 
 
-
 def profile_columns(p: ProfileParts, cfg: QualityConfig = DEFAULT, save=None) -> DataFrame:
     """The full per-column profile, with every intermediate the reports need.
 
@@ -282,9 +259,10 @@ def profile_columns(p: ProfileParts, cfg: QualityConfig = DEFAULT, save=None) ->
     typed = typed_columns(p, cfg)
     if save is not None:
         typed = save(typed, "typed")
-    bounds = quartile_bounds(p, typed, cfg, narrow_only=None if save is not None else False)
-    # The bounds have at most one row per eligible column, whose count is known by now.
-    outl = outlier_counts(p.vc, bounds, p.table.by, cfg, p.n_eligible)
+    bounds = quartile_bounds(p, typed, cfg)
+    if save is not None:
+        bounds = save(bounds, "bounds")
+    outl = outlier_counts(p.vc, bounds, p.table.by)
     df = typed.join(bounds, keys, "left").join(outl, keys, "left")
     t = F.col("inferred_type")
     textish = t.isin("text", "categorical")

@@ -1,17 +1,12 @@
 """Exact quantiles with linear interpolation, from value counts.
 
-Input is a frequency table `(keys..., dval, n)`: one row per distinct parsed value of a
-column (and group) with its multiplicity.  The quantile at probability p sits at position
-p*(N-1) of the sorted multiset, interpolated between its two neighbours.
+Input is a frequency table `(keys..., dval, n)`: distinct parsed values of a column (and group)
+with their multiplicities.  The quantile at probability p sits at position p*(N-1) of the sorted
+multiset, interpolated between its two neighbours.
 
-Two paths, chosen per key from its number of distinct values:
-
-* narrow keys use Spark's exact `percentile` with the frequency argument.  Its buffer holds
-  one entry per distinct value, which is fine up to a few million values;
-* wide keys are bracketed first.  A `percentile_approx` sketch over the raw values gives,
-  for each target rank, two values whose ranks are guaranteed to enclose it.  Counting the
-  rows below the bracket and running a cumulative sum over the few values inside it finds
-  the exact order statistics without ever holding a column in one buffer.
+A sketch cuts each key's values into ranges with about as many distinct values each.  Counts per
+range tell which ranges hold the wanted ranks, and only those are sorted.  The sketch sets the
+ranges' sizes, never the result, and no buffer holds a whole column.
 """
 
 from __future__ import annotations
@@ -20,81 +15,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+RANGES = 64
+
 
-def exact_quantiles(freq: DataFrame, keys: list, probs: tuple, raw: DataFrame | None = None,
-                    max_distinct: int = 2_000_000, accuracy: int = 100_000) -> DataFrame:
+def exact_quantiles(freq: DataFrame, keys: list, probs: tuple) -> DataFrame:
     """keys..., n_values, q (array of doubles in the order of `probs`).
 
-    freq  keys..., dval, n      distinct values with counts (null dval rows are ignored)
-    raw   keys..., dval         one row per value; needed only for keys wider than
-                                `max_distinct`.  Without it every key takes the exact path.
-    """
+    Rows of `freq` with a null dval are ignored; equal values may stand in several rows."""
     if not keys:
-        one = F.lit(0).alias("_k")
-        freq = freq.select(one, "dval", "n")
-        raw = raw.select(one, "dval") if raw is not None else None
-        out = exact_quantiles(freq, ["_k"], probs, raw, max_distinct, accuracy)
-        return out.drop("_k")
-    freq = freq.where(F.col("dval").isNotNull())
-    sizes = freq.groupBy(*keys).agg(F.sum("n").alias("n_values"),
-                                    F.count("*").alias("n_distinct"))
-    pct = F.array(*[F.lit(float(p)) for p in probs])
-    if raw is None:
-        narrow = freq.groupBy(*keys).agg(
-            F.sum("n").alias("n_values"), F.percentile("dval", pct, F.col("n")).alias("q"))
-        return narrow
-
-    wide_keys = sizes.where(F.col("n_distinct") > max_distinct).select(*keys)
-    narrow_freq = freq.join(wide_keys, keys, "left_anti")
-    narrow = narrow_freq.groupBy(*keys).agg(
-        F.sum("n").alias("n_values"), F.percentile("dval", pct, F.col("n")).alias("q"))
-    wide = _bracketed(freq, raw, sizes.where(F.col("n_distinct") > max_distinct), keys,
-                      probs, accuracy)
-    return narrow.unionByName(wide)
-
-
-def _bracketed(freq, raw, sizes, keys, probs, accuracy):
-    eps = 4.0 / accuracy
-    lows = [max(0.0, p - eps) for p in probs]
-    highs = [min(1.0, p + eps) for p in probs]
-    raw = raw.where(F.col("dval").isNotNull()).join(sizes.select(*keys), keys, "left_semi")
-    sketch = raw.groupBy(*keys).agg(
-        F.percentile_approx("dval", lows + highs, accuracy).alias("b"))
-    targets = sizes.join(sketch, keys).select(
-        *keys, "n_values",
-        F.posexplode(F.arrays_zip(
-            F.array(*[F.lit(float(p)) for p in probs]),
-            F.slice("b", 1, len(probs)), F.slice("b", len(probs) + 1, len(probs)))).alias(
-            "pi", "t"))
-    targets = targets.select(
-        *keys, "n_values", "pi", F.col("t.0").alias("p"), F.col("t.1").alias("lo_v"),
-        F.col("t.2").alias("hi_v"))
-    targets = targets.withColumn("pos", F.col("p") * (F.col("n_values") - 1)).withColumn(
-        "k", F.floor("pos")).withColumn("frac", F.col("pos") - F.col("k"))
-    joined = freq.join(targets, keys)
-    below = joined.groupBy(*keys, "pi").agg(
-        F.sum(F.when(F.col("dval") < F.col("lo_v"), F.col("n")).otherwise(0)).alias("below"))
-    inside = joined.where((F.col("dval") >= F.col("lo_v")) & (F.col("dval") <= F.col("hi_v")))
-    w = Window.partitionBy(*keys, "pi").orderBy("dval").rowsBetween(
+        return exact_quantiles(freq.withColumn("_k", F.lit(1)), ["_k"], probs).drop("_k")
+    freq = freq.where(F.col("dval").isNotNull()).select(*keys, "dval", "n")
+    cuts = freq.groupBy(*keys).agg(
+        F.sum("n").alias("n_values"),
+        F.percentile_approx("dval", [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts"))
+    placed = freq.join(cuts, keys).withColumn(
+        "range", F.size(F.filter("cuts", lambda cut: cut < F.col("dval")))).drop("cuts")
+
+    def ranks(p):
+        at = F.lit(float(p)) * (F.col("n_values") - 1)
+        return at, F.floor(at), F.ceil(at)
+
+    in_order = Window.partitionBy(*keys).orderBy("range")  # at most RANGES rows for each key
+    ranges = placed.groupBy(*keys, "range").agg(F.sum("n").alias("held"),
+                                                F.first("n_values").alias("n_values"))
+    ranges = ranges.withColumn("before", F.sum("held").over(in_order) - F.col("held"))
+    wanted = F.array(*[r for p in probs for r in ranks(p)[1:]])
+    ranges = ranges.where(F.exists(wanted, lambda r: (r >= F.col("before"))
+                                   & (r < F.col("before") + F.col("held"))))
+    inside = Window.partitionBy(*keys, "range").orderBy("dval").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    inside = inside.join(below, keys + ["pi"]).withColumn(
-        "cum_end", F.col("below") + F.sum("n").over(w))
-    picked = inside.groupBy(*keys, "pi").agg(
-        F.first("n_values").alias("n_values"), F.first("frac").alias("frac"),
-        F.first("k").alias("k"), F.first("below").alias("below"),
-        F.max("cum_end").alias("top"),
-        F.min(F.when(F.col("cum_end") > F.col("k"), F.col("dval"))).alias("x0"),
-        F.min(F.when(F.col("cum_end") > F.col("k") + 1, F.col("dval"))).alias("x1"))
-    # The sketch's rank guarantee makes the bracket hold both neighbours; if it ever did
-    # not, fail loudly instead of returning an inexact quartile.
-    checked = picked.withColumn(
-        "x1", F.coalesce("x1", F.when(F.col("frac") == 0, F.col("x0"))))
-    checked = checked.withColumn(
-        "ok", (F.col("below") <= F.col("k")) & F.col("x0").isNotNull() & F.col("x1").isNotNull())
-    value = F.when(F.col("ok"), F.col("x0") + F.col("frac") * (F.col("x1") - F.col("x0"))) \
-        .otherwise(F.raise_error(F.lit("quantile bracket missed its rank")).cast("double"))
-    per_p = checked.select(*keys, "n_values", "pi", value.alias("qv"))
-    return per_p.groupBy(*keys).agg(
-        F.first("n_values").alias("n_values"),
-        F.transform(F.array_sort(F.collect_list(F.struct("pi", "qv"))), lambda s: s["qv"])
-        .alias("q"))
+    ends = placed.join(ranges.select(*keys, "range", "before"), [*keys, "range"]).withColumn(
+        "end", F.col("before") + F.sum("n").over(inside))
+    found = []
+    for i, p in enumerate(probs):
+        _, low, high = ranks(p)
+        found += [F.min(F.when(F.col("end") > low, F.col("dval"))).alias(f"low{i}"),
+                  F.min(F.when(F.col("end") > high, F.col("dval"))).alias(f"high{i}")]
+    found = ends.groupBy(*keys, "n_values").agg(*found)
+
+    def value(i, p):
+        at, low, _ = ranks(p)
+        a, b = F.col(f"low{i}"), F.col(f"high{i}")
+        return F.when(a == b, a).otherwise((low + 1 - at) * a + (at - low) * b)
+
+    return found.select(*keys, "n_values",
+                        F.array(*[value(i, p) for i, p in enumerate(probs)]).alias("q"))

@@ -26,6 +26,15 @@ def read_parquet(spark: SparkSession, path: str, order_key: str | None = None) -
                                           F.col("_metadata.row_index").alias("row")))
 
 
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Identifies a table's present files in this session by their paths, sizes and times.
+
+    Results computed from the table may be reused while this stays the same."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return spark.sparkContext.applicationId, path, *found.first()
+
+
 def flat_columns(df: DataFrame, skip=()) -> list:
     """Top-level columns that are not structs, arrays or maps, minus `skip`."""
     nested = (T.StructType, T.ArrayType, T.MapType)

@@ -1,4 +1,4 @@
-"""Bucketed forward fill and exact quantiles against brute force."""
+"""Ranged forward fill and exact quantiles against brute force."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ def _brute_fill(values):
     return [first if v is None else v for v in out]
 
 
-@pytest.mark.parametrize("bucket_rows", [1, 7, 1000])
-def test_forward_fill_matches_brute_force(spark, bucket_rows):
+@pytest.mark.parametrize("parts", [1, 7, 100])
+def test_forward_fill_matches_brute_force(spark, parts):
     rng = random.Random(7)
     rows = []
     for g in (1, 2):
@@ -31,7 +31,7 @@ def test_forward_fill_matches_brute_force(spark, bucket_rows):
             rows.append((g, k, v))
     rows.append((3, 5, None))  # a group with no value at all stays null
     df = spark.createDataFrame(rows, "g INT, k BIGINT, v STRING")
-    got = {(r.g, r.k): r.v for r in forward_fill(df, "k", ["v"], ["g"], bucket_rows).collect()}
+    got = {(r.g, r.k): r.v for r in forward_fill(df, "k", ["v"], ["g"], parts).collect()}
     for g in (1, 2):
         mine = sorted((k, v) for gg, k, v in rows if gg == g)
         want = _brute_fill([v for _, v in mine])
@@ -42,12 +42,27 @@ def test_forward_fill_matches_brute_force(spark, bucket_rows):
 def test_forward_fill_whole_table(spark):
     rows = [(i, None if i % 3 else f"x{i}") for i in range(1, 40)]
     df = spark.createDataFrame(rows, "k BIGINT, v STRING")
-    got = [r.v for r in forward_fill(df, "k", ["v"], (), 4).orderBy("k").collect()]
+    got = [r.v for r in forward_fill(df, "k", ["v"]).orderBy("k").collect()]
     assert got == _brute_fill([v for _, v in rows])
 
 
-@pytest.mark.parametrize("max_distinct", [10**9, 0])
-def test_quantiles_both_paths(spark, max_distinct):
+def test_one_far_key_leaves_parts_even(spark):
+    rows = [(i, f"x{i}" if i % 5 == 0 else None) for i in range(1000)] + [(10**15, None)]
+    out = forward_fill(spark.createDataFrame(rows, "k BIGINT, v STRING"), "k", ["v"], parts=8)
+    assert [r.v for r in out.orderBy("k").collect()] == _brute_fill([v for _, v in rows])
+    parts = spark.read.parquet(*out.inputFiles()).groupBy("_part").count().collect()
+    assert len(parts) == 8 and max(r["count"] for r in parts) < 300
+
+
+def test_quantiles_of_few_and_infinite_values(spark):
+    inf = float("inf")
+    rows = [(1, 5.0, 1), (2, 1.0, 1), (2, 2.0, 1), (3, inf, 4), (3, 1.0, 1), (4, None, 3)]
+    freq = spark.createDataFrame(rows, "key INT, dval DOUBLE, n BIGINT")
+    got = {r.key: r.q for r in exact_quantiles(freq, ["key"], (0.25, 0.5)).collect()}
+    assert got == {1: [5.0, 5.0], 2: [1.25, 1.5], 3: [inf, inf]}
+
+
+def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     rows = []
     for key in range(3):
@@ -56,7 +71,7 @@ def test_quantiles_both_paths(spark, max_distinct):
         rows += [(key, float(x)) for x in xs]
     raw = spark.createDataFrame(rows, "key INT, dval DOUBLE")
     freq = raw.groupBy("key", "dval").count().withColumnRenamed("count", "n")
-    out = exact_quantiles(freq, ["key"], (0.25, 0.5, 0.75), raw, max_distinct, 1000)
+    out = exact_quantiles(freq, ["key"], (0.25, 0.5, 0.75))
     got = {r.key: r.q for r in out.collect()}
     for key in range(3):
         xs = np.array([x for k, x in rows if k == key])

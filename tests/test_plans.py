@@ -28,7 +28,7 @@ def test_head_sample_limits_before_shuffle(spark, data_dir):
 def test_forward_fill_windows_are_partitioned(spark):
     df = spark.createDataFrame([(i, None if i % 2 else "x") for i in range(10)],
                                "k BIGINT, v STRING")
-    plan = _plan(forward_fill(df, "k", ["v"], (), 3))
+    plan = _plan(forward_fill(df, "k", ["v"]))
     for line in plan.splitlines():
         if "Window [" in line and "last(" in line:
-            assert "_bucket" in line
+            assert "_part" in line
