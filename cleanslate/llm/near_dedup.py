@@ -21,6 +21,8 @@ from cleanslate.llm.common import bundled, saved, unpacked
 from cleanslate.llm.components import components
 
 WORDS, SKETCH, RUN = 5, 128, 4
+#: Sets of at most so many shingles are also listed by runs of two values.
+SMALL = 15
 #: Documents of a cluster that are compared at once; larger clusters are compared in blocks.
 BLOCK = 1024
 #: Shingles whose owners are counted at once.
@@ -52,13 +54,22 @@ def shingles(text: str | None, known: Hashes) -> np.ndarray:
 
 
 def run_keys(sketch: np.ndarray) -> np.ndarray:
-    """One hash for each run of neighbouring sketch values; small sets are one run."""
-    size = max(1, len(sketch) - RUN + 1)
-    out = np.full(size, len(sketch) if len(sketch) < RUN else 0, np.uint64)
-    for i in range(min(RUN, len(sketch))):
-        out = (out ^ sketch[i:i + size]) * np.uint64(0xBF58476D1CE4E5B9)
-        out ^= out >> np.uint64(29)
-    return out
+    """One hash for each run of four neighbouring sketch values, and of two in small sets.
+
+    If sets share at least 80% of their values, at least four shared values come with each one
+    that is not shared.  Only up to 15 values in all can these break every run of four, and they
+    never break every run of two.
+    """
+    lengths = [RUN] * (len(sketch) >= RUN) + [min(2, len(sketch))] * (len(sketch) <= SMALL)
+    keys = []
+    for length in lengths:
+        size = len(sketch) - length + 1
+        out = np.full(size, length, np.uint64)
+        for i in range(length):
+            out = (out ^ sketch[i:i + size]) * np.uint64(0xBF58476D1CE4E5B9)
+            out ^= out >> np.uint64(29)
+        keys.append(out)
+    return np.concatenate(keys)
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
