@@ -94,10 +94,12 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one it is connected with by pairs of at least `percent` overlap."""
     sketches = [s[:SKETCH] for s in sets]
-    sizes = np.array([len(s) for s in sketches], np.float32)
+    # Up to the lower of their limits, two sketches hold all values of both sets: at least the
+    # smallest 128 of the union, or all.  Chance moves their overlap by less than 0.25.
+    limits = np.array([s[SKETCH - 1] if len(s) > SKETCH else ~np.uint64(0) for s in sets], np.uint64)
+    held = np.stack([np.searchsorted(s, limits, "right") for s in sketches]).astype(np.float32)
     shared = overlaps(sketches)
-    # Sketches of sets whose sizes differ cover them unevenly: that and chance take 0.25 at most.
-    likely = shared >= (percent / 100 - 0.25) * (sizes[:, None] + sizes - shared)
+    likely = shared >= (percent / 100 - 0.25) * (held + held.T - shared)
     np.fill_diagonal(likely, False)
     root, left = np.arange(len(sets)), np.flatnonzero(likely.any(axis=0))
     if len(left):
