@@ -14,7 +14,7 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Long strings mixing digits with letters of both cases: secrets only if one owner holds them.
+#: Long strings mixing digits with letters of both cases.
 OPAQUE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
           r"[A-Za-z0-9+/_-]{24,}")
 NAMES = [k[0] for k in KINDS] + ["opaque"]
@@ -59,8 +59,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     Base kinds are assignments to password-like names, access key ids and long hexadecimal
     strings.  For every candidate value the whole corpus is asked how many owners and
     repositories hold it: values of `widely` or more owners are copied examples, others look
-    live.  Opaque mixed-case strings outside base spans count as secrets only if a single owner
-    holds them.
+    live.  Opaque mixed-case strings outside base spans are judged alike.
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 and spans (kind:start:end by start,
     code points, end exclusive), n_live, n_examples and most_repositories (of one value).  A
@@ -84,22 +83,14 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
             .groupBy("value").agg(F.count("*").alias("owners"),
                                   F.sum("repositories").alias("repositories")))
     judged = (spans.join(held, F.col("span.value") == F.col("value"))
-              .groupBy("row").agg(
-                  F.count_if((F.col("owners") < widely) & (F.col("span.kind") < len(KINDS)))
-                  .alias("n_live"),
-                  F.count_if((F.col("owners") >= widely) & (F.col("span.kind") < len(KINDS)))
-                  .alias("n_examples"),
-                  F.max("repositories").alias("most_repositories"),
-                  F.collect_list(F.when((F.col("owners") == 1)
-                                        & (F.col("span.kind") == len(KINDS)), F.col("span")))
-                  .alias("own")))
+              .groupBy("row").agg(F.count_if(F.col("owners") < widely).alias("n_live"),
+                                  F.count_if(F.col("owners") >= widely).alias("n_examples"),
+                                  F.max("repositories").alias("most_repositories")))
     out = found.join(judged, "row", "left")
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
-    none = F.array().cast(SPANS)
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
     return out.select(
         "doc_id", *(count(i).alias(f"n_{k[0]}") for i, k in enumerate(KINDS)),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
-        listed(F.array_sort(F.concat("base", F.coalesce("own", none)))).alias("spans"),
-        (zero("n_live") + F.size(F.coalesce("own", none))).alias("n_live"),
-        zero("n_examples"), zero("most_repositories"))
+        listed(F.array_sort(F.concat("base", "opaque"))).alias("spans"),
+        zero("n_live"), zero("n_examples"), zero("most_repositories"))
