@@ -1,17 +1,18 @@
 """Scores texts with a hierarchical Pitman-Yor language model of the whole corpus.
 
-Each language is a restaurant whose tables are customers of one parent restaurant, shared by all
-languages; the parent falls back on equal shares for all words.  Seatings are drawn by Gibbs
-sampling, and probabilities are averaged over several seatings.
+Each word of each language has a restaurant for the words that follow it.  Its tables are customers
+of the language's restaurant, whose tables are customers of one parent shared by all languages; the
+parent falls back on equal shares for all words.  Seatings are drawn by Gibbs sampling, and
+probabilities are averaged over several seatings.
 
 The vocabulary grows with the corpus, so no task or broadcast ever holds all of it.  Words are
-dealt by hash to buckets.  Bundles of documents send each bucket the words they hold with their
-counts, and get back one probability for each.
+dealt by hash to buckets, each with what precedes it.  Bundles of documents send each bucket the
+word pairs they hold with their counts, and get back one probability for each.  Between sweeps the
+buckets add up the customers and tables of every preceding word, dealt by hash as well.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from cleanslate.llm.common import bundled, saved, unpacked
 
 STRENGTH = 10.0
+#: What bundles send for each distinct pair: the word, its language, what precedes it, and counts.
+SENT = {"hashes": np.uint64, "langs": np.uint32, "contexts": np.uint64, "counts": np.int64}
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -33,45 +36,55 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def context_of(lang: str | None) -> int:
-    return crc32(repr(lang).encode())
+def word_pairs(data: dict[str, list]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct (word, language, preceding word) of a bundle, sorted by hash.
 
-
-def word_counts(data: dict[str, list]) -> tuple[list[tuple[int, bytes]], np.ndarray, np.ndarray,
-                                                np.ndarray]:
-    """Every (language, word) of a bundle, sorted by the word's hash, with its training count."""
-    counts: dict[int, Counter] = defaultdict(Counter)
-    unseen: dict[int, set] = defaultdict(set)
-    for lang, text, held_out in zip(data["lang"], data["text"], data["held_out"]):
-        (unseen if held_out else counts)[context_of(lang)].update(tokens(text))
-    keys, sizes = [], []
-    for context in counts.keys() | unseen.keys():
-        known = counts[context]
-        new = unseen[context].difference(known)
-        keys += [(context, w) for w in known] + [(context, w) for w in new]
-        sizes += [*known.values()] + [0] * len(new)
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for _, w in keys], np.uint64)
-    contexts = np.array([c for c, _ in keys], np.uint32)
-    order = np.lexsort((contexts, hashes))
-    return ([keys[i] for i in order], hashes[order], contexts[order],
-            np.array(sizes, np.int64)[order])
-
-
-def merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's distinct (word, language) entries over all bundles.
-
-    Returns each entry's context, count and word number, and the entry of every request.
+    Returns the number of tokens of each text, the pair of every token, and the columns `SENT`.
+    The end of a text also stands before its first word.
+    """
+    known, parts = {b"": 0}, []
+    for text in data["text"]:
+        words = tokens(text)
+        parts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64,
+                                 len(words)))
+    sizes, word = np.array([len(p) for p in parts]), np.concatenate(parts)
+    names, lang = np.unique(np.array([crc32(repr(x).encode()) for x in data["lang"]], np.uint32),
+                            return_inverse=True)
+    before = np.append(0, word[:-1])  # every text ends with word 0
+    codes, pair = np.unique((np.repeat(lang, sizes) * len(known) + before) * len(known) + word,
+                            return_inverse=True)
+    learned = np.repeat([not x for x in data["held_out"]], sizes)
+    counts = np.bincount(pair, learned).astype(np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
+    codes, word = np.divmod(codes, len(known))
+    lang, before = np.divmod(codes, len(known))
+    langs = names[lang]
+    contexts = (hashes[before] ^ langs * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+    order = np.lexsort((contexts, langs, hashes[word]))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return sizes, rank[pair], [c[order] for c in (hashes[word], langs, contexts, counts)]
+
+
+def merged(rows: pd.DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """A bucket's distinct pairs over all bundles, and the pair of every request.
+
+    Pairs have a count, their place among the bucket's `contexts`, and an entry: a word in a
+    language.  Entries have a language and a word number.
     """
-    hashes = np.concatenate([np.frombuffer(b, np.uint64) for b in rows["hashes"]])
-    contexts = np.concatenate([np.frombuffer(b, np.uint32) for b in rows["contexts"]])
-    counts = np.concatenate([np.frombuffer(b, np.int64) for b in rows["counts"]])
-    order = np.lexsort((contexts, hashes))
-    new_word = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-    new = new_word | (np.diff(contexts[order], prepend=0) != 0)
-    entry = np.empty(len(order), np.int64)
-    entry[order] = np.cumsum(new) - 1
-    return (contexts[order][new], np.bincount(entry, counts).astype(np.int64),
-            (np.cumsum(new_word) - 1)[new], entry)
+    hashes, langs, contexts, counts = (
+        np.concatenate([np.frombuffer(b, t) for b in rows[c]]) for c, t in SENT.items())
+    order = np.lexsort((contexts, langs, hashes))
+    changed = lambda c: np.diff(c[order], prepend=~c[order[:1]]) != 0
+    new_word = changed(hashes)
+    new_entry = new_word | changed(langs)
+    new = new_entry | changed(contexts)
+    pair = np.empty(len(order), np.int64)
+    pair[order] = np.cumsum(new) - 1
+    used, place = np.unique(contexts[order][new], return_inverse=True)
+    return {"count": np.bincount(pair, counts, new.sum()).astype(np.int64), "place": place,
+            "entry": (np.cumsum(new_entry) - 1)[new], "contexts": used,
+            "lang": langs[order][new_entry], "word": (np.cumsum(new_word) - 1)[new_entry]}, pair
 
 
 def seated(customers: np.ndarray, opening: np.ndarray, discount: float,
@@ -94,64 +107,89 @@ def seated(customers: np.ndarray, opening: np.ndarray, discount: float,
 
 @dataclass
 class Totals:
-    """What restaurants hold in all buckets together."""
+    """What the restaurants of languages and their parent hold in all buckets together."""
 
-    words: int  # distinct words in training texts
-    customers: dict[int, int]  # by context
+    tokens: int  # in training texts
+    words: int  # distinct ones
+    customers: dict[int, int]  # by language
     tables: dict[int, int]
     parent_tables: int
     discount: float
 
-    def chances(self, context: np.ndarray, count: np.ndarray, word: np.ndarray,
-                tables: np.ndarray, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The parent's probability of each word, and each entry's own in its context."""
-        held = np.bincount(word, tables, len(parent))
-        spare = STRENGTH + self.discount * self.parent_tables
-        base = ((np.maximum(held - self.discount * parent, 0) + spare / (self.words + 1))
-                / (STRENGTH + sum(self.tables.values())))
-        own = STRENGTH + self.discount * self.of(self.tables, context)
-        return base, ((np.maximum(count - self.discount * tables, 0) + own * base[word])
-                      / (STRENGTH + self.of(self.customers, context)))
+    def share(self, customers: np.ndarray, tables: np.ndarray, spare: np.ndarray | float,
+              lower: np.ndarray | float, total: np.ndarray | float) -> np.ndarray:
+        """Probability of dishes in restaurants of `total` customers that fall back on `lower`."""
+        return ((np.maximum(customers - self.discount * tables, 0) + spare * lower)
+                / (STRENGTH + total))
 
     @staticmethod
-    def of(values: dict[int, int], context: np.ndarray) -> np.ndarray:
-        names, place = np.unique(context, return_inverse=True)
+    def of(values: dict[int, int], lang: np.ndarray) -> np.ndarray:
+        names, place = np.unique(lang, return_inverse=True)
         return np.array([values.get(int(c), 0) for c in names], float)[place]
 
 
-STATE = ("bucket int, contexts binary, counts binary, words binary, tables binary, "
-         "parent binary, chance binary, sums array<struct<context:long,customers:long,tables:long>>,"
-         " parent_tables long, distinct long, once long, twice long")
+#: A bucket's arrays: `merged` ones, tables at each level, and summed probabilities of pairs.
+ARRAYS = {"count": np.int64, "place": np.int32, "entry": np.int32, "contexts": np.uint64,
+          "lang": np.uint32, "word": np.int32, "tables": np.int64, "lang_tables": np.int64,
+          "parent": np.int64, "chance": np.float32}
+STATE = (f"bucket int, {', '.join(f'{c} binary' for c in ARRAYS)}, "
+         "sums array<struct<lang:long,customers:long,tables:long>>, "
+         "parent_tables long, tokens long, distinct long, once long, twice long")
 
 
-def state_row(bucket, context, count, word, tables, parent, chance) -> dict:
-    names, place = np.unique(context, return_inverse=True)
-    total = np.bincount(word, count, len(parent))
-    sums = [{"context": int(c), "customers": int(n), "tables": int(t)} for c, n, t in
-            zip(names, np.bincount(place, count), np.bincount(place, tables))]
-    return {"bucket": bucket, "contexts": context.astype(np.uint32).tobytes(),
-            "counts": count.astype(np.int64).tobytes(), "words": word.astype(np.int32).tobytes(),
-            "tables": tables.astype(np.int64).tobytes(), "parent": parent.astype(np.int64).tobytes(),
-            "chance": chance.astype(np.float32).tobytes(), "sums": sums,
-            "parent_tables": int(parent.sum()), "distinct": int((total > 0).sum()),
-            "once": int((total == 1).sum()), "twice": int((total == 2).sum())}
+def state_row(bucket: int, seats: dict[str, np.ndarray]) -> dict:
+    names, place = np.unique(seats["lang"], return_inverse=True)
+    customers = np.bincount(seats["entry"], seats["tables"], len(seats["lang"]))
+    sums = [{"lang": int(c), "customers": int(n), "tables": int(t)} for c, n, t in
+            zip(names, np.bincount(place, customers), np.bincount(place, seats["lang_tables"]))]
+    total = np.bincount(seats["word"][seats["entry"]], seats["count"], len(seats["parent"]))
+    return {"bucket": bucket, **{c: seats[c].astype(t).tobytes() for c, t in ARRAYS.items()},
+            "sums": sums, "parent_tables": int(seats["parent"].sum()), "tokens": int(total.sum()),
+            "distinct": int((total > 0).sum()), "once": int((total == 1).sum()),
+            "twice": int((total == 2).sum())}
 
 
-def arrays(row: dict) -> tuple[np.ndarray, ...]:
-    kinds = {"contexts": np.uint32, "counts": np.int64, "words": np.int32, "tables": np.int64,
-             "parent": np.int64, "chance": np.float32}
-    return tuple(np.frombuffer(row[c], t) for c, t in kinds.items())
+def arrays(row: dict) -> dict[str, np.ndarray]:
+    return {c: np.frombuffer(row[c], t) for c, t in ARRAYS.items()}
 
 
 def totals_of(state: DataFrame) -> Totals:
-    """Adds up the buckets' totals: one row per context comes to the driver."""
-    sums = (state.select(F.explode("sums").alias("s")).groupBy("s.context")
+    """Adds up the buckets' totals: one row per language comes to the driver."""
+    sums = (state.select(F.explode("sums").alias("s")).groupBy("s.lang")
             .agg(F.sum("s.customers").alias("customers"), F.sum("s.tables").alias("tables"))).collect()
     row = state.agg(*(F.coalesce(F.sum(c), F.lit(0))
-                      for c in ("distinct", "parent_tables", "once", "twice"))).first()
-    discount = min(0.95, max(0.05, row[2] / max(1, row[2] + 2 * row[3])))
-    return Totals(row[0], {r["context"]: r["customers"] for r in sums},
-                  {r["context"]: r["tables"] for r in sums}, row[1], discount)
+                      for c in ("tokens", "distinct", "parent_tables", "once", "twice"))).first()
+    discount = min(0.95, max(0.05, row[3] / max(1, row[3] + 2 * row[4])))
+    return Totals(row[0], row[1], {r["lang"]: r["customers"] for r in sums},
+                  {r["lang"]: r["tables"] for r in sums}, row[2], discount)
+
+
+def context_totals(state: DataFrame, starts: np.ndarray) -> DataFrame:
+    """For each bucket the customers and tables that its contexts have in all buckets together."""
+    def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.to_dict("records"):
+                contexts, place, count, tables = (
+                    np.frombuffer(row[c], ARRAYS[c]) for c in ("contexts", "place", "count", "tables"))
+                held = [np.bincount(place, n, len(contexts)).astype(np.int64) for n in (count, tables)]
+                cuts = [*np.searchsorted(contexts, starts), len(contexts)]
+                yield pd.DataFrame([(row["bucket"], part, *(c[a:b].tobytes() for c in (contexts, *held)))
+                                    for part, (a, b) in enumerate(zip(cuts, cuts[1:]))],
+                                   columns=["bucket", "part", "contexts", "customers", "tables"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        contexts = np.frombuffer(b"".join(rows["contexts"]), np.uint64)
+        _, place = np.unique(contexts, return_inverse=True)
+        cuts = np.cumsum([0, *(len(b) // 8 for b in rows["contexts"])])
+        for c in ("customers", "tables"):
+            total = np.bincount(place, np.frombuffer(b"".join(rows[c]), np.int64)).astype(np.int64)[place]
+            rows[c] = [total[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        return rows[["bucket", "part", "customers", "tables"]]
+
+    sent = state.select("bucket", "contexts", "place", "count", "tables").mapInPandas(
+        send, "bucket int, part int, contexts binary, customers binary, tables binary")
+    return sent.groupBy("part").applyInPandas(
+        add, "bucket int, part int, customers binary, tables binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int = 2,
@@ -160,73 +198,88 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
 
     Tokens are lower-cased words and one end for each text.  Returns doc_id, held_out, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score (add-one unigrams) and score
-    (the Pitman-Yor model).  A null text is just its end; a null language is a context of its
+    (the Pitman-Yor model).  A null text is just its end; a null language is one of its
     own; repeated rows are scored, and learned from, each.
     """
     packs = bundled(docs.select("doc_id", "lang", "text", held_out.alias("held_out")), bundle_size)
-    buckets = max(8, packs.count() // 4)
+    buckets = max(8, packs.count() // 2)
     starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, payload in zip(batch["bundle"].to_pylist(), batch["payload"]):
-                _, *columns = word_counts(unpacked(payload.as_py()))
+                columns = word_pairs(unpacked(payload.as_py()))[2]
                 cuts = [*np.searchsorted(columns[0], starts), len(columns[0])]
                 rows = [[c[a:b].tobytes() for c in columns] for a, b in zip(cuts, cuts[1:])]
                 yield pa.record_batch(
                     [pa.array([bundle] * buckets, pa.int64()), pa.array(range(buckets), pa.int32()),
                      *(pa.array(c, pa.binary()) for c in zip(*rows))],
-                    names=["bundle", "bucket", "hashes", "contexts", "counts"])
+                    names=["bundle", "bucket", *SENT])
 
-    asked = saved(packs.mapInArrow(ask, "bundle long, bucket int, hashes binary, contexts binary, "
-                                        "counts binary"), "words")
+    asked = saved(packs.mapInArrow(ask, "bundle long, bucket int, "
+                                        + ", ".join(f"{c} binary" for c in SENT)), "words")
 
     def open_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        context, count, word, _ = merged(rows)
-        tables = np.minimum(count, 1)
-        parent = np.minimum(np.bincount(word, tables), 1)
-        return pd.DataFrame([state_row(int(rows["bucket"].iloc[0]), context, count, word, tables,
-                                       parent, np.zeros(len(count)))])
+        seats, _ = merged(rows)
+        seats["tables"] = np.minimum(seats["count"], 1)
+        seats["lang_tables"] = np.minimum(
+            np.bincount(seats["entry"], seats["tables"], len(seats["lang"])), 1)
+        seats["parent"] = np.minimum(np.bincount(seats["word"], seats["lang_tables"]), 1)
+        seats["chance"] = np.zeros(len(seats["count"]))
+        return pd.DataFrame([state_row(int(rows["bucket"].iloc[0]), seats)])
 
     state = saved(asked.groupBy("bucket").applyInPandas(open_bucket, STATE), "seating")
-    totals = first = totals_of(state)
-    for sweep in range(sweeps):
-        def reseat(frames: Iterator[pd.DataFrame], totals: Totals = totals,
-                   sweep: int = sweep) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                rows = []
-                for row in frame.to_dict("records"):
-                    context, count, word, tables, parent, chance = arrays(row)
-                    draw = np.random.default_rng([row["bucket"], sweep])
-                    base, own = totals.chances(context, count, word, tables, parent)
-                    if sweep > burn_in:
-                        chance = chance + own
-                    spare = STRENGTH + totals.discount * totals.of(totals.tables, context)
-                    tables = seated(count, spare * base[word], totals.discount, draw)
-                    held = np.bincount(word, tables, len(parent)).astype(np.int64)
-                    spare = (STRENGTH + totals.discount * totals.parent_tables) / (totals.words + 1)
-                    parent = seated(held, np.full(len(held), spare), totals.discount, draw)
-                    rows.append(state_row(row["bucket"], context, count, word, tables, parent,
-                                          chance))
-                yield pd.DataFrame(rows)
-
-        state = saved(state.mapInPandas(reseat, STATE), "seating")
+    totals = totals_of(state)
+    for sweep in range(sweeps + 1):  # the last one only adds probabilities
+        def reseat(rows: pd.DataFrame, held: pd.DataFrame, *, totals: Totals = totals,
+                   sweep: int = sweep) -> pd.DataFrame:
+            bucket, seats = int(rows["bucket"].iloc[0]), arrays(rows.iloc[0].to_dict())
+            held = held.sort_values("part")
+            customers, tables = (np.frombuffer(b"".join(held[c]), np.int64)[seats["place"]]
+                                 for c in ("customers", "tables"))
+            entry, word, lang, discount = seats["entry"], seats["word"], seats["lang"], totals.discount
+            spare = STRENGTH + discount * tables
+            lang_spare = STRENGTH + discount * totals.of(totals.tables, lang)
+            parent_spare = (STRENGTH + discount * totals.parent_tables) / (totals.words + 1)
+            in_lang = np.bincount(entry, seats["tables"], len(lang))
+            in_parent = np.bincount(word, seats["lang_tables"], len(seats["parent"]))
+            base = totals.share(in_parent, seats["parent"], parent_spare, 1.0,
+                                sum(totals.tables.values()))[word]
+            alone = totals.share(in_lang, seats["lang_tables"], lang_spare, base,
+                                 totals.of(totals.customers, lang))[entry]
+            if sweep > burn_in or sweep == sweeps:
+                seats["chance"] = seats["chance"] + totals.share(seats["count"], seats["tables"], spare,
+                                                                 alone, customers)
+            if sweep < sweeps:
+                draw = np.random.default_rng([bucket, sweep])
+                seats["tables"] = seated(seats["count"], spare * alone, discount, draw)
+                in_lang = np.bincount(entry, seats["tables"], len(lang)).astype(np.int64)
+                seats["lang_tables"] = seated(in_lang, lang_spare * base, discount, draw)
+                in_parent = np.bincount(word, seats["lang_tables"], len(in_parent)).astype(np.int64)
+                seats["parent"] = seated(in_parent, np.full(len(in_parent), parent_spare), discount, draw)
+            return pd.DataFrame([state_row(bucket, seats)])
+
+        state = saved(state.groupBy("bucket").cogroup(context_totals(state, starts).groupBy("bucket"))
+                      .applyInPandas(reseat, STATE), "seating")
         totals = totals_of(state)
     samples = max(1, sweeps - burn_in)
-    train_tokens, train_words = sum(first.customers.values()), first.words
+    train_tokens, train_words = totals.tokens, totals.words
 
     def reply(rows: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
-        context, count, word, tables, parent, chance = arrays(seats.iloc[0].to_dict())
-        own = (chance + totals.chances(context, count, word, tables, parent)[1]) / samples
-        *_, entry = merged(rows)
+        count, entry, word, chance = (np.frombuffer(seats[c].iloc[0], ARRAYS[c])
+                                      for c in ("count", "entry", "word", "chance"))
+        word = word[entry]
         total = np.bincount(word, count)[word].astype(np.int64)
+        logs = np.log10(chance / samples).astype(np.float32)
+        pair = merged(rows)[1]
         cuts = np.cumsum([0, *(len(b) // 8 for b in rows["hashes"])])
-        parts = [entry[a:b] for a, b in zip(cuts, cuts[1:])]
+        parts = [pair[a:b] for a, b in zip(cuts, cuts[1:])]
         return pd.DataFrame({"bundle": rows["bundle"], "bucket": rows["bucket"],
-                             "logs": [np.log10(own[p]).astype(np.float32).tobytes() for p in parts],
+                             "logs": [logs[p].tobytes() for p in parts],
                              "totals": [total[p].tobytes() for p in parts]})
 
-    replies = asked.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInPandas(
+    chances = state.select("bucket", "count", "entry", "word", "chance")
+    replies = asked.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInPandas(
         reply, "bundle long, bucket int, logs binary, totals binary")
     id_type = dict(docs.dtypes)["doc_id"]
 
@@ -235,16 +288,11 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
         logs = np.frombuffer(b"".join(replies["logs"]), np.float32).astype(float)
         totals = np.frombuffer(b"".join(replies["totals"]), np.int64)
         data = unpacked(packs["payload"].iloc[0])
-        places: dict[int, dict[bytes, int]] = defaultdict(dict)
-        for i, (context, word) in enumerate(word_counts(data)[0]):
-            places[context][word] = i
+        sizes, pair, _ = word_pairs(data)
         plain = np.log10((totals + 1) / (train_tokens + train_words + 1))
-        rows = []
-        for lang, text in zip(data["lang"], data["text"]):
-            words = tokens(text)
-            at = np.fromiter(map(places[context_of(lang)].__getitem__, words), np.int64, len(words))
-            rows.append((len(words), int((totals[at] > 0).sum()), plain[at].sum(), logs[at].sum()))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(c[pair], starts) for c in ((totals > 0).astype(np.int64), plain, logs)]
+        out = pd.DataFrame(dict(zip(["n_tokens", "n_known", "base_score", "score"], [sizes, *sums])))
         out["doc_id"] = pd.array(data["doc_id"], dtype="Int64") if id_type in ("bigint", "int") \
             else data["doc_id"]
         out["held_out"], out["train_tokens"] = data["held_out"], train_tokens
