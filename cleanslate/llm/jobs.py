@@ -16,9 +16,11 @@ from cleanslate.llm.mixing import mix_sources
 from cleanslate.llm.near_dedup import near_duplicates
 from cleanslate.llm.packing import pack_documents
 from cleanslate.llm.quality import judge_quality
+from cleanslate.llm.quality_votes import held_out, score_quality
 from cleanslate.llm.secrets import scan_secrets
 from cleanslate.llm.sharding import shard_documents
 from cleanslate.llm.substring_dedup import remove_repeats
+from cleanslate.llm.token_alignment import align_tokens
 from cleanslate.llm.token_counts import TokenTotals, changes, count_tokens, count_words
 from cleanslate.session import work_folder
 
@@ -52,8 +54,7 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """log10 probability of every document under a model of the corpus; a seventh is held out."""
     docs = documents(spark, tables_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    return score_texts(docs, F.coalesce(held_out, F.lit(False)))
+    return score_texts(docs, held_out(F.col("doc_id"), 7, 2))
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +91,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics, perplexity and verdict for every document."""
     return judge_quality(documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by its nearest labelled ones; labels of a third aren't used."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    known = labels.where(~held_out(F.col("doc_id"), 3, 1))
+    scored = score_quality(docs, known.select("doc_id", F.col("quality").alias("label")))
+    return scored.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model align in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokens(documents(spark, tables_dir), tokenizer_file(), pieces)

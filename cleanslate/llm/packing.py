@@ -65,30 +65,36 @@ class Bins:
         self.free = [room - sum(sizes[i] for i in b) for b in self.items]
 
     def search(self) -> None:
-        """Empties the emptiest bins into others while an exchange raises the squared fill.
+        """Exchanges pieces between sequences with room while this raises the squared fill.
 
-        The emptiest bin gives one piece, or two, for a shorter one of a fuller bin that has
-        room for the difference; or for nothing.  The fuller bin gains what the emptier loses,
-        so the sum of squares rises and the search ends.
+        The emptier one gives one piece or two for a shorter one of the fuller one, or for none.
+        The fuller one gains what the emptier one loses, so the sum of squares rises with every
+        exchange and the search ends.
         """
-        self.holders = defaultdict(set)  # size -> bins with room that hold such a piece
+        self.holders = defaultdict(set)  # size -> sequences with room that hold such a piece
         self.holders[0] = {b for b, free in enumerate(self.free) if free}
         for b in self.holders[0]:
             for i in self.items[b]:
                 self.holders[self.sizes[i]].add(b)
-        for giver in sorted(self.holders[0], key=lambda b: -self.free[b]):
-            while self.items[giver] and self.exchange(giver):
-                pass
-            for i in self.items[giver]:  # done: it neither gives nor takes again
-                self.holders[self.sizes[i]].discard(giver)
-            self.holders[0].discard(giver)
+        changed = True
+        while changed:
+            changed = False
+            for giver in sorted(self.holders[0], key=lambda b: (-self.free[b], b)):
+                while self.free[giver] and self.items[giver] and self.exchange(giver):
+                    changed = True
 
     def exchange(self, giver: int) -> bool:
         own = self.items[giver]
         most = max((self.free[b] for b in self.holders[0] if b != giver), default=0)
         if not most:
             return False
-        gifts = [[i] for i in own] + [[i, j] for n, i in enumerate(own[:40]) for j in own[:n]]
+        # Pieces of one length are alike: one of each length, or two, stands for all.
+        alike = defaultdict(list)
+        for i in own:
+            alike[self.sizes[i]].append(i)
+        firsts = [pieces[0] for pieces in alike.values()]
+        gifts = [[i] for i in firsts] + [pieces[:2] for pieces in alike.values() if len(pieces) > 1]
+        gifts += [[i, j] for n, i in enumerate(firsts) for j in firsts[:n]]
         for gift in sorted(gifts, key=lambda g: -sum(self.sizes[i] for i in g)):
             size = sum(self.sizes[i] for i in gift)
             for gain in range(min(size, most), 0, -1):
@@ -120,7 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048) -> Da
     underfull are opened again and packed with those of other groups.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset (gapless from 0).  A
-    null text counts as empty and is a lone closing id; repeated rows are packed each.
+    null text counts as empty and is a lone closing id; repeated rows are packed each.  An empty
+    table gives no rows.
     """
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("row").reset_index(drop=True)
@@ -143,17 +150,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048) -> Da
     schema = f"{', '.join(f'{n} {t}' for n, t in left.dtypes)}, group long, sequence_id long, " \
              "offset long, fill long"
     done, rows, first_group = [], left.count(), 0
+    before = rows  # sequences that hold the pieces at hand
     while True:
         groups = -(-rows // GROUP) or 1
         dealt = left.withColumn("group", F.pmod(F.xxhash64("row", F.lit(first_group)), F.lit(groups))
                                 + first_group)
         packed = saved(dealt.groupBy("group").applyInPandas(pack, schema), "packed")
         underfull = F.col("fill") < FULL * room
-        again = packed.where(underfull).count()
+        first = F.col("offset") == 0  # one for each sequence
+        used, open_, again = packed.agg(F.count_if(first), F.count_if(first & underfull),
+                                        F.count_if(underfull)).first()
         first_group += groups
-        if groups == 1 or not again or again > 0.7 * rows:  # nothing left to gain by mixing groups
+        if groups == 1 or not again or used > 0.999 * before:  # mixing groups gains nothing more
             done.append(packed)
             break
+        before = open_
         done.append(packed.where(~underfull))
         left, rows = packed.where(underfull).select(left.columns), again
     out = done[0]

@@ -8,6 +8,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
 
 # Spark runs one task on each core; the tokenizer must not start threads of its own.
@@ -16,6 +17,34 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 WIDE_SPACE = re.compile(r"\s\s")
 #: Characters encoded at once, and words remembered before starting afresh.
 AT_ONCE, MOST_WORDS = 1 << 21, 1 << 18
+#: Longest text for the quicker library, which can fail on very long runs of white space.
+SHORT = 10_000
+#: How byte-level BPE splits a text before it merges bytes.
+PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; all other bytes follow from U+0100 on.
+    """
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def token_bytes(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """Ids of a byte-level vocabulary by the bytes that they stand for, special tokens left out."""
+    known = byte_characters()
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    return {bytes(map(known.__getitem__, t)): i for t, i in vocabulary.items() if t not in special}
+
+
+def quick_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The same ids several times faster, for texts without special tokens."""
+    return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=token_bytes(tokenizer),
+                             special_tokens={})
 
 
 class Encoder:
@@ -31,11 +60,15 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.bare: dict[str, bytes] = {}  # words at the start of a line
         self.spaced: dict[str, bytes] = {}  # words after a space
-        self.line_end, = self.encoded(["\n"])
+        self.quick = quick_encoding(self.tokenizer).encode_ordinary
+        self.line_end = self.word("\n")
+
+    def whole(self, text: str) -> bytes:
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", found.ids).tobytes()
 
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+    def word(self, text: str) -> bytes:
+        return array("I", self.quick(text)).tobytes() if len(text) < SHORT else self.whole(text)
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text counts as empty."""
@@ -56,7 +89,7 @@ class Encoder:
         self.learn(self.spaced, " ", {word for line in lines for word in line[1:]})
         for text, own in zip(texts, split):
             if own is None:
-                yield self.encoded([text])[0]
+                yield self.whole(text)
                 continue
             out = []
             for first, *rest in own:
@@ -67,8 +100,8 @@ class Encoder:
     def learn(self, known: dict[str, bytes], prefix: str, words: set[str]) -> None:
         if len(known) > MOST_WORDS:
             known.clear()
-        new = list(words.difference(known))
-        known.update(zip(new, self.encoded([prefix + w for w in new])))
+        for word in words.difference(known):
+            known[word] = self.word(prefix + word)
 
 
 @lru_cache(maxsize=2)
