@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cleanslate.functions import NUMBER as U_NUMBER
+from cleanslate.operators.file_clean import FileCleaner, LongTables
 from cleanslate.plans.report import QualityReport, Workspace
+from cleanslate.sinks.file_table import file_bodies
 from cleanslate.sources import uploads as U
 from cleanslate.sources import workbooks as W
+from cleanslate.sources.parquet_uploads import parquet_parts
 from cleanslate.sources.tables import table_version
 
 MAP = "map<string,string>"
@@ -164,8 +167,7 @@ def read_csv(spark, tables_dir):
 
 def read_tsv(spark, tables_dir):
     """Cells of uploads named .tsv; a workbook under such a name is read as a workbook."""
-    books = _workbook_files(spark, tables_dir, ["xlsx", "ods"]).where(
-        F.col("extension") == ".tsv")
+    books = _workbook_cells(spark, tables_dir, F.col("extension") == ".tsv")
     return _delimited_cells(tsv_records(spark, tables_dir)).unionByName(W.cells(books))
 
 
@@ -287,20 +289,48 @@ def unwrap_json(spark, tables_dir):
 
 # -- workbooks ----------------------------------------------------------------------
 
-def _workbook_files(spark, tables_dir, formats):
-    return classified(spark, tables_dir).where(F.col("format").isin(*formats))
+def workbook_parts(spark, tables_dir) -> DataFrame:
+    """Raw parts of every workbook; each is unzipped once per run."""
+    books = classified(spark, tables_dir).where(F.col("format").isin("xlsx", "ods"))
+    return run(spark, tables_dir).saved("workbook-parts", lambda: W.raw_cells(books))
+
+
+def _workbook_cells(spark, tables_dir, which: Column | None = None) -> DataFrame:
+    """Non-empty cells of the workbooks whose file meets a condition, or of all."""
+    found = run(spark, tables_dir).saved(
+        "workbook-cells", lambda: W.found_cells(workbook_parts(spark, tables_dir)))
+    if which is None:
+        return found
+    return found.join(classified(spark, tables_dir).where(which).select("file_id"), "file_id",
+                      "left_semi")
 
 
 def read_xlsx(spark, tables_dir):
-    return W.cells(_workbook_files(spark, tables_dir, ["xlsx"]))
+    return W.cells(_workbook_cells(spark, tables_dir, F.col("format") == "xlsx"))
 
 
 def read_ods(spark, tables_dir):
-    return W.cells(_workbook_files(spark, tables_dir, ["ods"]))
+    return W.cells(_workbook_cells(spark, tables_dir, F.col("format") == "ods"))
 
 
 def read_workbooks(spark, tables_dir):
-    return W.cells(_workbook_files(spark, tables_dir, ["xlsx", "ods"]))
+    return W.cells(_workbook_cells(spark, tables_dir))
+
+
+# -- Parquet --------------------------------------------------------------------------
+
+def parquet_upload_parts(spark, tables_dir) -> DataFrame:
+    files = classified(spark, tables_dir).where(F.col("format") == "parquet")
+    return run(spark, tables_dir).saved("parquet-parts", lambda: parquet_parts(files))
+
+
+def read_parquet_uploads(spark, tables_dir):
+    """Cells of every Parquet upload as text; nulls give no row."""
+    cells = parquet_upload_parts(spark, tables_dir).where("part = 'cell'")
+    names = cells.where("r = 1").select("file_id", "c", F.col("value").alias("column_name"))
+    return cells.where("r > 1").join(names, ["file_id", "c"]).select(
+        "file_id", (F.col("r") - 1).cast("int").alias("row_no"), F.col("c").cast("int").alias("col_no"),
+        "column_name", "value")
 
 
 # -- headers, cells, acceptance -------------------------------------------------------
@@ -308,7 +338,7 @@ def read_workbooks(spark, tables_dir):
 def normalize_headers(spark, tables_dir):
     csv = _delimited_headers(csv_records(spark, tables_dir))
     tsv = _delimited_headers(tsv_records(spark, tables_dir)).join(csv, "file_id", "left_anti")
-    books = W.headers(_workbook_files(spark, tables_dir, ["xlsx", "ods"]))
+    books = W.headers(_workbook_cells(spark, tables_dir))
     return csv.unionByName(tsv).unionByName(books)
 
 
@@ -334,9 +364,10 @@ def column_types(cells: DataFrame) -> DataFrame:
 
 
 def text_cells(spark, tables_dir) -> DataFrame:
-    csv = read_csv(spark, tables_dir)
+    """The cells of read_csv and read_tsv, those of a file that both read once."""
     tsv = _delimited_cells(tsv_records(spark, tables_dir).where(F.col("format") != "delimited"))
-    return csv.unionByName(tsv)
+    books = W.cells(_workbook_cells(spark, tables_dir, F.col("extension") == ".tsv"))
+    return read_csv(spark, tables_dir).unionByName(tsv).unionByName(books)
 
 
 def normalize_cells(spark, tables_dir):
@@ -348,7 +379,8 @@ def all_cells(spark, tables_dir) -> DataFrame:
     return run(spark, tables_dir).saved("cells", lambda: (
         read_csv(spark, tables_dir)
         .unionByName(read_json(spark, tables_dir))
-        .unionByName(read_workbooks(spark, tables_dir))))
+        .unionByName(read_workbooks(spark, tables_dir))
+        .unionByName(read_parquet_uploads(spark, tables_dir))))
 
 
 def acceptance(spark, tables_dir) -> DataFrame:
@@ -367,20 +399,22 @@ def _acceptance(spark, tables_dir) -> DataFrame:
     json_shape = recs.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")).join(
         leaves.groupBy("file_id").agg(F.count_distinct("column_name").alias("cols")),
         "file_id", "left")
-    books = _workbook_files(spark, tables_dir, ["xlsx", "ods"])
-    raw = W.raw_cells(books)
-    broken = raw.where(F.col("part") == "error").select("file_id").distinct() \
-        .withColumn("broken", F.lit(True))
-    wb = W.cells(books)
-    wb_shape = wb.groupBy("file_id").agg(F.max("row_no").alias("rows"))
+    books = _workbook_cells(spark, tables_dir)
+    stored = parquet_upload_parts(spark, tables_dir)
+    broken = (workbook_parts(spark, tables_dir).select("file_id", "part")
+              .unionByName(stored.select("file_id", "part")).where("part = 'error'")
+              .select("file_id").distinct().withColumn("broken", F.lit(True)))
+    wb_shape = W.cells(books).groupBy("file_id").agg(F.max("row_no").alias("rows"))
     wb_cols = W.headers(books).groupBy("file_id").agg(F.count(F.lit(1)).alias("cols"))
     shapes = (csv_shape.unionByName(json_shape)
               .unionByName(wb_cols.join(wb_shape, "file_id", "left").select(
-                  "file_id", "rows", "cols")))
+                  "file_id", "rows", "cols"))
+              .unionByName(stored.where("part = 'rows'").select(
+                  "file_id", F.col("r").alias("rows"), F.col("c").alias("cols"))))
     df = files.join(shapes, "file_id", "left").join(broken, "file_id", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0))
     cols = F.coalesce(F.col("cols"), F.lit(0))
-    unreadable = (F.col("format").isin("error", "parquet") | F.col("broken").isNotNull())
+    unreadable = ((F.col("format") == "error") | F.col("broken").isNotNull())
     status = F.when(unreadable | (rows == 0) | (cols == 0), "rejected").otherwise("accepted")
     reason = (F.when(unreadable, "unreadable").when(rows == 0, "no_rows")
               .when(cols == 0, "no_columns"))
@@ -429,3 +463,48 @@ def upload_reports(spark, tables_dir):
     return out.select("file_id", "format", *[c for c in report.report().columns
                                              if c != "file_id"])
 
+
+
+# -- cleaning ---------------------------------------------------------------------------
+
+def long_tables(spark, tables_dir) -> LongTables:
+    """Every accepted upload as a table of its own: delimited columns typed, all others text."""
+    accepted = acceptance(spark, tables_dir).where("status = 'accepted'").select(
+        "file_id", "format", "n_rows")
+    value = F.when(F.col("format").isin("json", "jsonl"), F.col("value")).otherwise(
+        U.null_token(F.col("value")))
+    cells = all_cells(spark, tables_dir).join(accepted, "file_id").select(
+        "file_id", "row_no", F.col("col_no").alias("ordinal"), "column_name", "format",
+        value.alias("value"))
+    types = column_types(read_csv(spark, tables_dir)).select(
+        "file_id", F.col("col_no").alias("ordinal"), F.col("col_type").alias("dtype"))
+    heads = W.headers(_workbook_cells(spark, tables_dir)).select(
+        "file_id", F.col("col_no").alias("ordinal"), "column_name").join(accepted, "file_id", "left_semi")
+    columns = (cells.select("file_id", "ordinal", "column_name").unionByName(heads).distinct()
+               .join(types, ["file_id", "ordinal"], "left").fillna("string", "dtype"))
+    rows = accepted.select("file_id", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int")))
+                           .alias("row_no"))
+    return LongTables(rows, columns, cells.drop("column_name", "format"))
+
+
+def output_format(ext: Column) -> Column:
+    """The format in which a cleaned upload is given back, by its lower-cased extension."""
+    return (F.when(ext.isin(".tsv", ".json", ".parquet"), F.substr(ext, F.lit(2)))
+            .when(ext.isin(".xlsx", ".xls", ".xlsm"), "xlsx").otherwise("csv"))
+
+
+def clean_uploads(spark, tables_dir, folder: str | None = None):
+    """Strict-clean every accepted upload on its own profile and write it in its own format.
+
+    The cleaned files are rows of a table in `folder`: file_id, part, file_name (<name>_cleaned
+    with the format's extension), format and content."""
+    cleaner = FileCleaner(spark, long_tables(spark, tables_dir))
+    fmt = output_format(F.col("extension"))
+    stem = F.regexp_replace(F.regexp_extract("file_name", r"([^/]*)$", 1), r"\.[^.]*$", "")
+    files = classified(spark, tables_dir).select("file_id", F.concat(
+        stem, F.lit("_cleaned."), fmt).alias("file_name"), fmt.alias("format"))
+    bodies = file_bodies(cleaner.cleaned(), files)
+    bodies.write.mode("overwrite").parquet(folder or f"{run(spark, tables_dir).ws.folder}/cleaned")
+    return cleaner.summary().join(files, "file_id").select(
+        "file_id", "n_rows_in", "n_rows_out", "n_cols_in", "n_cols_out", "n_filled",
+        F.col("format").alias("out_format"))

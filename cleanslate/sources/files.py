@@ -88,8 +88,8 @@ def load_bytes(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     run = J.UploadRun(spark, files=raw)
     cells = J.all_cells(spark, run)
     fmt = J.classified(spark, run).select("format").distinct().collect()
-    names = [r.column_name for r in cells.select("col_no", "column_name").distinct()
-             .orderBy("col_no").collect()]
+    names = list(dict.fromkeys(r.column_name for r in cells.select("col_no", "column_name")
+                               .distinct().orderBy("col_no", "column_name").collect()))
     wide = (cells.groupBy("file_id", "row_no").pivot("column_name", names)
             .agg(F.first("value", ignorenulls=True)))
     wide = wide.withColumn(ROW_ID, F.struct("file_id", "row_no")).drop("file_id", "row_no")

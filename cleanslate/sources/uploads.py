@@ -13,12 +13,18 @@ control byte other than tab/CR/LF -> error; anything else -> delimited text.
 
 from __future__ import annotations
 
+import io
+import zipfile
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cleanslate.config import EXTENSION_FORMATS, NULL_TOKENS
 
-ODS_MIME = "application/vnd.oasis.opendocument.spreadsheet"
+ODS_MIME = b"application/vnd.oasis.opendocument.spreadsheet"
 DELIMITERS = ((",", "comma"), ("\t", "tab"), (";", "semicolon"), ("|", "pipe"))
 
 # A quoted span, which may hold anything (quotes doubled).  Possessive quantifiers keep the
@@ -66,26 +72,49 @@ def reader_label(ext: Column) -> Column:
 # -- content ------------------------------------------------------------------------
 
 def _one_json_value(text: Column) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    """Whether the whole text is one JSON value, by the letter of the standard.
+
+    The text is put into an object before a key that it can't hold.  Only if the text is one value
+    and nothing more does the parser get to that key."""
+    key = F.md5(text)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"'), key, F.lit('":0}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.coalesce(F.map_contains_key(F.from_json(wrapped, "map<string,string>", strict), key),
+                      F.lit(False))
 
 
 def _jsonl(text: Column) -> Column:
     lines = F.filter(F.split(text, r"\r?\n"), lambda l: F.trim(l) != "")
-    ok = F.forall(lines, lambda l: F.ltrim(l).startswith("{") & F.coalesce(
-        F.json_array_length(F.concat(F.lit("["), l, F.lit("]"))) == 1, F.lit(False)))
+    ok = F.forall(lines, lambda l: F.ltrim(l).startswith("{") & _one_json_value(l))
     return (F.size(lines) > 0) & ok
 
 
+@F.pandas_udf(StringType())
+def _workbook_format(content: pd.Series) -> pd.Series:
+    """xlsx or ods by what the directory of a zip archive lists; null for all else."""
+    def find(body: bytes | None) -> str | None:
+        if body is None:
+            return None
+        try:
+            with zipfile.ZipFile(io.BytesIO(body)) as archive:
+                names = archive.namelist()
+                if "xl/workbook.xml" in names:
+                    return "xlsx"
+                return "ods" if "mimetype" in names and archive.read("mimetype") == ODS_MIME else None
+        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError):
+            return None
+    return content.map(find).astype(object)
+
+
 def detect_format(content: Column) -> Column:
     text = text_of(content)
     head = F.substring(content, 1, 4)
-    zipped = head == F.unhex(F.lit("504B0304"))
+    # Only archives go to the Python step that reads their directory.
+    book = _workbook_format(F.when(head == F.unhex(F.lit("504B0304")), content))
     lead = F.substring(F.ltrim(F.regexp_replace(text, r"^[\s\x{FEFF}]+", "")), 1, 1)
     return (F.when(F.coalesce(F.length(content), F.lit(0)) == 0, "error")
             .when(text.rlike(r"\A\s*\z"), "error")
-            .when(zipped & (F.instr(text, "xl/workbook.xml") > 0), "xlsx")
-            .when(zipped & (F.instr(text, "mimetype" + ODS_MIME) > 0), "ods")
+            .when(book.isNotNull(), book)
             .when(head == F.lit(b"PAR1"), "parquet")
             .when(lead.isin("[", "{") & _one_json_value(_strip_bom(text)), "json")
             .when(_jsonl(_strip_bom(text)), "jsonl")
