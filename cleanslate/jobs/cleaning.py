@@ -9,9 +9,11 @@ from cleanslate.jobs.profiling import report, staff_path
 from cleanslate.model import quote
 from cleanslate.operators.clean import Cleaner, check_mode
 from cleanslate.operators.fill import forward_fill
+from cleanslate.operators.spellings import replaced, safe_changes, unified_spellings
+from cleanslate.operators.suspects import mark_suspects
 from cleanslate.session import work_folder
 from cleanslate.sinks import files
-from cleanslate.sources.tables import table_version
+from cleanslate.sources.tables import STAFF_GROUP, table_version
 
 _CLEANERS: dict = {}
 
@@ -131,3 +133,31 @@ def write_json(spark, tables_dir):
 
 def write_parquet(spark, tables_dir):
     return _round_trip(spark, tables_dir, "parquet")
+
+
+def safe_clean_changes(spark, tables_dir):
+    """Every value that safe cleaning changes, for review before a download."""
+    return safe_changes(report(spark, tables_dir))
+
+
+def unify_spellings(spark, tables_dir, folder: str | None = None):
+    """Replaces every spelling of a value by its commonest one; lists the replacements.
+
+    The whole table with unified spellings is written to `folder`."""
+    r = report(spark, tables_dir)
+    changes = r.workspace.save(unified_spellings(r), "spelling-changes")
+    replaced(r, changes).write.mode("overwrite").parquet(folder or f"{work_folder(spark, 'unified')}/rows")
+    return changes
+
+
+def suspect_cells(spark, tables_dir, folder: str | None = None):
+    """Every outlier, unexpected negative and unparseable value with its row and export.
+
+    Rows without such cells are written to `<folder>/sound`, the others to `<folder>/suspect`."""
+    r = report(spark, tables_dir)
+    marked = r.workspace.save(mark_suspects(r), "marked")
+    folder = folder or work_folder(spark, "suspects")
+    marked.where(F.size("suspects") == 0).drop("suspects").write.mode("overwrite").parquet(f"{folder}/sound")
+    found = marked.where(F.size("suspects") > 0)
+    found.drop("suspects").write.mode("overwrite").parquet(f"{folder}/suspect")
+    return found.select(r.table.order_key, STAFF_GROUP, F.inline("suspects"))

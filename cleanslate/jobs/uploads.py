@@ -465,6 +465,21 @@ def upload_reports(spark, tables_dir):
 
 
 
+def upload_duplicates(spark, tables_dir):
+    """Uploads with the name and bytes of an earlier one, each with the first of its kind.
+
+    Files are told apart by length and SHA-256, so their bytes are never shuffled."""
+    files = load(spark, tables_dir).select(
+        "file_id", "file_name", "uploaded_at", F.sha2("content", 256).alias("digest"),
+        F.length("content").alias("size"))
+    same = Window.partitionBy("file_name", "digest", "size")
+    order = same.orderBy("uploaded_at", "file_id")
+    return files.select(
+        "file_id", F.first("file_id").over(order).alias("first_file_id"),
+        (F.row_number().over(order) - 1).cast("int").alias("copy_no"),
+        F.count("*").over(same).alias("n_uploads")).where("copy_no > 0")
+
+
 # -- cleaning ---------------------------------------------------------------------------
 
 def long_tables(spark, tables_dir) -> LongTables:

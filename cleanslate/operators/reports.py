@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cleanslate.config import DEFAULT, QualityConfig
 
 
+def heat_band(pct: Column) -> Column:
+    """How much of a column is missing: none, low, medium or high."""
+    return F.when(pct == 0, "none").when(pct < 10, "low").when(pct < 30, "medium").otherwise("high")
+
+
 def missing_heatmap(profile: DataFrame, by: tuple = ()) -> DataFrame:
-    pct = F.col("missing_pct")
-    band = (F.when(pct == 0, "none").when(pct < 10, "low").when(pct < 30, "medium")
-            .otherwise("high"))
     return profile.select(*by, F.col("ordinal").cast("int"), "column_name", "missing_pct",
-                          F.col("issue_count").cast("int"), band.alias("band"))
+                          F.col("issue_count").cast("int"),
+                          heat_band(F.col("missing_pct")).alias("band"))
 
 
 def top_issue_columns(profile: DataFrame, by: tuple = (), k: int = 15) -> DataFrame:
