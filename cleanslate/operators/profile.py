@@ -133,11 +133,17 @@ def sample_flags(sample: DataFrame, by: tuple, cfg: QualityConfig = DEFAULT) ->
 # -- duplicates -----------------------------------------------------------------------
 
 def duplicate_sets(rows: DataFrame, by: tuple) -> DataFrame:
-    """by..., cnt, first_order: one row per distinct row (all profiled columns equal,
-    nulls equal), with its multiplicity and the order key of its first occurrence."""
+    """by..., the profiled columns, cnt, first_order: one row per distinct row.
+
+    Two nulls are equal, and NaN counts as null.  The values are those of the first occurrence, as
+    stored; first_order is its order key and cnt the number of equal rows."""
     values = [c for c in rows.columns if c not in by and c != "_order"]
-    return rows.groupBy(*by, *values).agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("_order").alias("first_order"))
+    floats = [c for c, t in rows.dtypes if c in values and t in ("float", "double")]
+    keys = [F.when(~F.isnan(c), F.col(c)).alias(f"_key_{c}") if c in floats else F.col(c) for c in values]
+    sets = rows.groupBy(*by, *keys).agg(
+        F.count(F.lit(1)).alias("cnt"), F.min("_order").alias("first_order"),
+        *(F.min_by(c, "_order").alias(c) for c in floats))
+    return sets.select(*by, *values, "cnt", "first_order")
 
 
 def group_rows(sets: DataFrame, by: tuple) -> DataFrame:

@@ -108,3 +108,11 @@ def test_title_gate(spark, k, cased):
 def test_grades(spark, score, label):
     df = spark.createDataFrame([(score,)], "s double")
     assert df.select(grade(F.col("s")).alias("g")).first().g == label
+
+
+def test_nan_counts_as_null_among_duplicates_and_first_values_stay_as_stored(spark):
+    rows = [(float("nan"), "a"), (None, "a"), (-0.0, "b"), (0.0, "b"), (0.0, "a")]
+    c = cleaner(spark, None, rows, schema=["x DOUBLE", "t STRING"])
+    assert c.duplicate_count == 2
+    kept = {r._row_id: repr(r.x) for r in c.unique_rows().collect()}
+    assert kept == {1: "nan", 3: "-0.0", 5: "0.0"}
