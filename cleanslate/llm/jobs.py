@@ -21,8 +21,6 @@ from cleanslate.llm.secrets import scan_secrets
 from cleanslate.llm.sharding import shard_documents
 from cleanslate.llm.substring_dedup import remove_repeats
 from cleanslate.llm.token_alignment import align_tokens
-from cleanslate.llm.token_counts import TokenTotals, changes, count_tokens, count_words
-from cleanslate.session import work_folder
 
 SHARDS, SEQUENCE = 24, 2048
 
@@ -57,15 +55,6 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_texts(docs, held_out(F.col("doc_id"), 7, 2))
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version."""
-    docs = documents(spark, tables_dir)
-    totals = TokenTotals(spark, work_folder(spark, "token-totals"))
-    totals.commit("words", changes(None, count_words(docs)))
-    totals.commit("byte_bpe_50k", changes(None, count_tokens(docs, tokenizer_file())))
-    return totals.totals()
-
-
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return near_duplicates(documents(spark, tables_dir), percent=85)
