@@ -26,6 +26,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+class Steps:
+    """Saves the state of an algorithm that runs in turns; only the newest one stays on disk."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.folder = spark, name, None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Writes and reads `df` as `saved` does, then removes the state that this object wrote before.
+
+        Shuffle files stay until Spark's driver collects what refers to them, so it is asked to."""
+        old, self.folder = self.folder, work_folder(self.spark, self.name)
+        df.write.option("compression", "zstd").parquet(self.folder)
+        jvm = self.spark.sparkContext._jvm
+        if old:
+            path = jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        jvm.System.gc()
+        return self.spark.read.schema(df.schema).parquet(self.folder)
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanslate.llm.common import bundled, saved, unpacked
+from cleanslate.llm.common import Steps, bundled, saved, unpacked
 
 STRENGTH = 10.0
 #: What bundles send for each distinct pair: the word, its language, what precedes it, and counts.
@@ -229,7 +229,8 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
         seats["chance"] = np.zeros(len(seats["count"]))
         return pd.DataFrame([state_row(int(rows["bucket"].iloc[0]), seats)])
 
-    state = saved(asked.groupBy("bucket").applyInPandas(open_bucket, STATE), "seating")
+    steps = Steps(docs.sparkSession, "seating")
+    state = steps.save(asked.groupBy("bucket").applyInPandas(open_bucket, STATE))
     totals = totals_of(state)
     for sweep in range(sweeps + 1):  # the last one only adds probabilities
         def reseat(rows: pd.DataFrame, held: pd.DataFrame, *, totals: Totals = totals,
@@ -260,8 +261,8 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
                 seats["parent"] = seated(in_parent, np.full(len(in_parent), parent_spare), discount, draw)
             return pd.DataFrame([state_row(bucket, seats)])
 
-        state = saved(state.groupBy("bucket").cogroup(context_totals(state, starts).groupBy("bucket"))
-                      .applyInPandas(reseat, STATE), "seating")
+        state = steps.save(state.groupBy("bucket").cogroup(
+            context_totals(state, starts).groupBy("bucket")).applyInPandas(reseat, STATE))
         totals = totals_of(state)
     samples = max(1, sweeps - burn_in)
     train_tokens, train_words = totals.tokens, totals.words
