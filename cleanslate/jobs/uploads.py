@@ -495,6 +495,9 @@ def long_tables(spark, tables_dir) -> LongTables:
         "file_id", F.col("col_no").alias("ordinal"), F.col("col_type").alias("dtype"))
     heads = W.headers(_workbook_cells(spark, tables_dir)).select(
         "file_id", F.col("col_no").alias("ordinal"), "column_name").join(accepted, "file_id", "left_semi")
+    stored = parquet_upload_parts(spark, tables_dir).where("part = 'cell' AND r = 1").select(
+        "file_id", F.col("c").cast("int").alias("ordinal"), F.col("value").alias("column_name"))
+    heads = heads.unionByName(stored.join(accepted, "file_id", "left_semi"))
     columns = (cells.select("file_id", "ordinal", "column_name").unionByName(heads).distinct()
                .join(types, ["file_id", "ordinal"], "left").fillna("string", "dtype"))
     rows = accepted.select("file_id", F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int")))

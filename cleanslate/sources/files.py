@@ -7,10 +7,14 @@ through the upload path (format detection, decoding, splitting), then pivoted to
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cleanslate.config import NULL_TOKENS
+from cleanslate.functions import strip
 from cleanslate.jobs import uploads as J
 from cleanslate.sources.tables import ROW_ID, flatten_nested
 from cleanslate.sources.uploads import detect_delimiter
@@ -82,15 +86,58 @@ def load_path(spark: SparkSession, path: str, sep: str | None = None,
 
 
 def load_bytes(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
-    """Any file read as bytes, detected by content, pivoted from cells to columns."""
+    """Any file, or a folder of mixed ones, read as bytes, detected by content and merged by name."""
     raw = spark.read.format("binaryFile").load(path).select(
         F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
     run = J.UploadRun(spark, files=raw)
-    cells = J.all_cells(spark, run)
     fmt = J.classified(spark, run).select("format").distinct().collect()
-    names = list(dict.fromkeys(r.column_name for r in cells.select("col_no", "column_name")
-                               .distinct().orderBy("col_no", "column_name").collect()))
-    wide = (cells.groupBy("file_id", "row_no").pivot("column_name", names)
-            .agg(F.first("value", ignorenulls=True)))
-    wide = wide.withColumn(ROW_ID, F.struct("file_id", "row_no")).drop("file_id", "row_no")
-    return wide, ",".join(sorted(r.format for r in fmt))
+    return merged_files(spark, run)[0], ",".join(sorted(r.format for r in fmt))
+
+
+def apart(names: list[str]) -> list[str]:
+    """The names with a suffix on those that differ from an earlier one in case only.
+
+    Spark takes such columns of one table for the same."""
+    taken, out = {n.lower() for n in names} | {ROW_ID}, []
+    seen = set()
+    for name in names:
+        stored = name
+        if name.lower() in seen:
+            stored = next(s for s in (f"{name}.{i}" for i in count(1)) if s.lower() not in taken)
+        seen.add(name.lower())
+        taken.add(stored.lower())
+        out.append(stored)
+    return out
+
+
+def named_columns(columns: DataFrame) -> DataFrame:
+    """file_id, ordinal and column_name: trimmed, repeats of a file with a suffix."""
+    same = Window.partitionBy("file_id", "name").orderBy("ordinal")
+    repeat = F.row_number().over(same) - 1
+    return columns.withColumn("name", strip("column_name")).select(
+        "file_id", "ordinal", F.when(repeat == 0, F.col("name")).otherwise(
+            F.concat_ws(".", "name", repeat.cast("string"))).alias("column_name"))
+
+
+def merged_files(spark: SparkSession, run: J.UploadRun) -> tuple[DataFrame, DataFrame]:
+    """All rows of a run's accepted files in one table, and the columns it has.
+
+    The table has a text column for each distinct name, null where a file lacks it, and `ROW_ID`:
+    the file and the row in it.  The second result has column_name, stored_name (see `apart`) and
+    n_files, the number of files that have the column."""
+    tables = J.long_tables(spark, run)
+    columns = run.saved("merged-columns", lambda: named_columns(tables.columns))
+    found = columns.groupBy("column_name").agg(
+        F.count("*").alias("n_files"), F.min("ordinal").alias("first")).orderBy(
+        "first", "column_name").collect()  # one row per column of the merged table
+    names = [r.column_name for r in found]
+    stored = apart(names)
+    wide = (tables.cells.join(columns, ["file_id", "ordinal"]).groupBy("file_id", "row_no")
+            .pivot("column_name", names).agg(F.first("value", ignorenulls=True)))
+    places = [f"_{i}" for i in range(len(names))]
+    wide = tables.rows.join(wide.toDF("file_id", "row_no", *places), ["file_id", "row_no"], "left")
+    merged = wide.select(*(F.col(c).alias(n) for c, n in zip(places, stored)),
+                         F.struct("file_id", "row_no").alias(ROW_ID))
+    return merged, spark.createDataFrame(
+        [(n, s, r.n_files) for n, s, r in zip(names, stored, found)],
+        "column_name STRING, stored_name STRING, n_files LONG")
