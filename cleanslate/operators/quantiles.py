@@ -5,8 +5,9 @@ with their multiplicities.  The quantile at probability p sits at position p*(N-
 multiset, interpolated between its two neighbours.
 
 A sketch cuts each key's values into ranges with about as many distinct values each.  Counts per
-range tell which ranges hold the wanted ranks, and only those are sorted.  The sketch sets the
-ranges' sizes, never the result, and no buffer holds a whole column.
+range tell which ranges hold the wanted ranks, and only those are kept.  Ranges too large for one
+task to sort are cut again.  The sketch sets the ranges' sizes, never the result, and no buffer
+holds a whole column.
 """
 
 from __future__ import annotations
@@ -15,37 +16,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cleanslate.session import work_folder
+
 RANGES = 64
+#: Rows of a range that one task sorts.
+LARGEST = 2_000_000
 
 
-def exact_quantiles(freq: DataFrame, keys: list, probs: tuple) -> DataFrame:
+def exact_quantiles(freq: DataFrame, keys: list, probs: tuple, largest: int = LARGEST) -> DataFrame:
     """keys..., n_values, q (array of doubles in the order of `probs`).
 
     Rows of `freq` with a null dval are ignored; equal values may stand in several rows."""
     if not keys:
-        return exact_quantiles(freq.withColumn("_k", F.lit(1)), ["_k"], probs).drop("_k")
-    freq = freq.where(F.col("dval").isNotNull()).select(*keys, "dval", "n")
-    cuts = freq.groupBy(*keys).agg(
-        F.sum("n").alias("n_values"),
-        F.percentile_approx("dval", [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts"))
-    placed = freq.join(cuts, keys).withColumn(
-        "range", F.size(F.filter("cuts", lambda cut: cut < F.col("dval")))).drop("cuts")
+        return exact_quantiles(freq.withColumn("_k", F.lit(1)), ["_k"], probs, largest).drop("_k")
+    held = freq.where(F.col("dval").isNotNull()).select(
+        *keys, F.lit("").alias("range"), F.lit(0).cast("long").alias("before"), "dval", "n")
+    held = held.join(held.groupBy(*keys).agg(F.sum("n").alias("n_values")), keys)
 
     def ranks(p):
         at = F.lit(float(p)) * (F.col("n_values") - 1)
         return at, F.floor(at), F.ceil(at)
 
-    in_order = Window.partitionBy(*keys).orderBy("range")  # at most RANGES rows for each key
-    ranges = placed.groupBy(*keys, "range").agg(F.sum("n").alias("held"),
-                                                F.first("n_values").alias("n_values"))
-    ranges = ranges.withColumn("before", F.sum("held").over(in_order) - F.col("held"))
     wanted = F.array(*[r for p in probs for r in ranks(p)[1:]])
-    ranges = ranges.where(F.exists(wanted, lambda r: (r >= F.col("before"))
-                                   & (r < F.col("before") + F.col("held"))))
+    while True:
+        held, ranges = narrowed(held, [*keys, "range"], wanted)
+        if (ranges.agg(F.max("rows")).first()[0] or 0) <= largest:
+            break
+        folder = work_folder(freq.sparkSession, "ranges")
+        held.groupBy(*keys, "range", "before", "n_values", "dval").agg(
+            F.sum("n").alias("n")).write.parquet(folder)
+        held = freq.sparkSession.read.parquet(folder)
     inside = Window.partitionBy(*keys, "range").orderBy("dval").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ends = placed.join(ranges.select(*keys, "range", "before"), [*keys, "range"]).withColumn(
-        "end", F.col("before") + F.sum("n").over(inside))
+    ends = held.withColumn("end", F.col("before") + F.sum("n").over(inside))
     found = []
     for i, p in enumerate(probs):
         _, low, high = ranks(p)
@@ -60,3 +63,24 @@ def exact_quantiles(freq: DataFrame, keys: list, probs: tuple) -> DataFrame:
 
     return found.select(*keys, "n_values",
                         F.array(*[value(i, p) for i, p in enumerate(probs)]).alias("q"))
+
+
+def narrowed(held: DataFrame, keys: list, wanted) -> tuple[DataFrame, DataFrame]:
+    """Cuts every range of `held` into `RANGES` and keeps those that hold a wanted rank.
+
+    Returns the kept rows and the kept ranges with their number of rows.  `before` is the number
+    of a column's values that lie before a range."""
+    cuts = held.groupBy(*keys).agg(F.percentile_approx(
+        "dval", [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts"))
+    placed = held.join(cuts, keys).withColumn(
+        "part", F.size(F.filter("cuts", lambda cut: cut < F.col("dval")))).drop("cuts")
+    in_order = Window.partitionBy(*keys).orderBy("part")  # at most RANGES rows for each range
+    ranges = placed.groupBy(*keys, "part").agg(
+        F.sum("n").alias("held"), F.count("*").alias("rows"), F.first("before").alias("start"),
+        F.first("n_values").alias("n_values"))
+    ranges = ranges.withColumn("before", F.col("start") + F.sum("held").over(in_order) - F.col("held"))
+    ranges = ranges.where(F.exists(wanted, lambda r: (r >= F.col("before"))
+                                   & (r < F.col("before") + F.col("held"))))
+    kept = placed.drop("before").join(ranges.select(*keys, "part", "before"), [*keys, "part"])
+    return kept.withColumn("range", F.concat_ws(".", "range", F.col("part").cast("string"))).drop(
+        "part"), ranges

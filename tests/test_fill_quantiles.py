@@ -62,7 +62,9 @@ def test_quantiles_of_few_and_infinite_values(spark):
     assert got == {1: [5.0, 5.0], 2: [1.25, 1.5], 3: [inf, inf]}
 
 
-def test_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("largest", [2_000_000, 20])
+def test_quantiles_match_numpy(spark, largest):
+    """With a low limit, ranges are cut several times."""
     rng = np.random.default_rng(3)
     rows = []
     for key in range(3):
@@ -71,7 +73,7 @@ def test_quantiles_match_numpy(spark):
         rows += [(key, float(x)) for x in xs]
     raw = spark.createDataFrame(rows, "key INT, dval DOUBLE")
     freq = raw.groupBy("key", "dval").count().withColumnRenamed("count", "n")
-    out = exact_quantiles(freq, ["key"], (0.25, 0.5, 0.75))
+    out = exact_quantiles(freq, ["key"], (0.25, 0.5, 0.75), largest)
     got = {r.key: r.q for r in out.collect()}
     for key in range(3):
         xs = np.array([x for k, x in rows if k == key])
