@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cleanslate.operators import profile as prof
 from cleanslate.operators.fill import forward_fill
+from cleanslate.operators.quantiles import exact_quantiles
 from cleanslate.sources.tables import staff_table
 
 
@@ -32,3 +33,15 @@ def test_forward_fill_windows_are_partitioned(spark):
     for line in plan.splitlines():
         if "Window [" in line and "last(" in line:
             assert "_part" in line
+
+
+def test_quantiles_of_small_columns_need_no_join(spark):
+    df = spark.createDataFrame([(1, 2.0, 1), (2, 3.0, 4)], "ordinal INT, dval DOUBLE, n BIGINT")
+    assert "Join" not in _plan(exact_quantiles(df, ["ordinal"], (0.5,)))
+
+
+def test_values_of_groups_are_shuffled_once(spark):
+    """Constants are found without a join, and samples are counted where they were taken."""
+    df = spark.createDataFrame([(1, 1, 0, "a", 1, 1)], "g INT, ordinal INT, kind INT, sval STRING, n BIGINT, rn INT")
+    assert "Join" not in _plan(prof.constant_values(df, df, ("g",)))
+    assert _plan(prof.sample_flags(df, ("g",))).count("Exchange") == 1
