@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from cleanslate.operators.fill import forward_fill
+from cleanslate.operators.fill import fill_groups, forward_fill
 from cleanslate.operators.quantiles import exact_quantiles
 
 
@@ -39,6 +39,17 @@ def test_forward_fill_matches_brute_force(spark, parts):
     assert got[(3, 5)] is None
 
 
+@pytest.mark.parametrize("largest", [2_000_000, 50])
+def test_small_groups_are_filled_whole(spark, largest):
+    rng = random.Random(8)
+    rows = [(g, k, None if rng.random() < 0.5 else f"d{k}") for g, n in ((1, 30), (None, 40), (2, 200))
+            for k in range(n)]
+    out = fill_groups(spark.createDataFrame(rows, "g INT, k BIGINT, v STRING"), "k", ["v"], ["g"], largest)
+    got = sorted(((r.g or 0, r.k), r.v) for r in out.collect())
+    assert [v for _, v in got] == [v for g in (None, 1, 2) for v in _brute_fill([v for h, _, v in rows if h == g])]
+    assert bool(out.inputFiles()) == (largest == 50)  # only ranges are written
+
+
 def test_forward_fill_whole_table(spark):
     rows = [(i, None if i % 3 else f"x{i}") for i in range(1, 40)]
     df = spark.createDataFrame(rows, "k BIGINT, v STRING")
