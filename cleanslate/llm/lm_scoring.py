@@ -8,7 +8,8 @@ probabilities are averaged over several seatings.
 The vocabulary grows with the corpus, so no task or broadcast ever holds all of it.  Words are
 dealt by hash to buckets, each with what precedes it.  Bundles of documents send each bucket the
 word pairs they hold with their counts, and get back one probability for each.  Between sweeps the
-buckets add up the customers and tables of every preceding word, dealt by hash as well.
+buckets add up the customers and tables of every preceding word, dealt by hash as well.  Texts are
+read once: a bundle keeps only the pair of each token.
 """
 
 from __future__ import annotations
@@ -21,14 +22,30 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanslate.llm.common import Steps, bundled, saved, unpacked
+from cleanslate.llm.common import Steps, in_bundles, packed, saved, unpacked
 
 STRENGTH = 10.0
-#: What bundles send for each distinct pair: the word, its language, what precedes it, and counts.
-SENT = {"hashes": np.uint64, "langs": np.uint32, "contexts": np.uint64, "counts": np.int64}
+#: What bundles send to a bucket: its words by language with the number of their pairs, what precedes
+#: any of them, and for each pair the step to the place of what precedes it and the pair's count.
+SENT = {"hashes": np.uint64, "langs": np.uint32, "sizes": np.int32, "contexts": np.uint64,
+        "steps": np.int32, "counts": np.int64}
+
+
+def dense(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second ones, and so on.
+
+    Most numbers are small, so this leaves long runs of zeros, which compress to almost nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.copy().tobytes()
+
+
+def numbers(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that `dense` wrote."""
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -36,55 +53,71 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def word_pairs(data: dict[str, list]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct (word, language, preceding word) of a bundle, sorted by hash.
+def word_pairs(texts: list, langs: list, held_out: list,
+               starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[dict[str, bytes]]]:
+    """The distinct (word, language, preceding word) of a bundle, sorted by the word's hash.
 
-    Returns the number of tokens of each text, the pair of every token, and the columns `SENT`.
-    The end of a text also stands before its first word.
+    Returns the number of tokens of each text, the pair of every token, and `SENT` for each bucket,
+    whose hashes begin at `starts`.  The end of a text also stands before its first word.
     """
     known, parts = {b"": 0}, []
-    for text in data["text"]:
+    for text in texts:
         words = tokens(text)
-        parts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64,
+        parts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32,
                                  len(words)))
     sizes, word = np.array([len(p) for p in parts]), np.concatenate(parts)
-    names, lang = np.unique(np.array([crc32(repr(x).encode()) for x in data["lang"]], np.uint32),
+    names, lang = np.unique(np.array([crc32(repr(x).encode()) for x in langs], np.uint32),
                             return_inverse=True)
-    before = np.append(0, word[:-1])  # every text ends with word 0
-    codes, pair = np.unique((np.repeat(lang, sizes) * len(known) + before) * len(known) + word,
-                            return_inverse=True)
-    learned = np.repeat([not x for x in data["held_out"]], sizes)
-    counts = np.bincount(pair, learned).astype(np.int64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
-    codes, word = np.divmod(codes, len(known))
-    lang, before = np.divmod(codes, len(known))
-    langs = names[lang]
-    contexts = (hashes[before] ^ langs * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-    order = np.lexsort((contexts, langs, hashes[word]))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return sizes, rank[pair], [c[order] for c in (hashes[word], langs, contexts, counts)]
-
-
-def merged(rows: pd.DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """A bucket's distinct pairs over all bundles, and the pair of every request.
+    by_hash = np.argsort(hashes)
+    rank = np.empty(len(known), np.int64)
+    rank[by_hash] = np.arange(len(known))
+    codes = rank[word]  # changed in place, since a bundle has millions of tokens
+    codes *= len(names)
+    codes += np.repeat(lang, sizes)
+    codes *= len(known)
+    codes += np.roll(word, 1)  # every text ends with word 0
+    codes, pair = np.unique(codes, return_inverse=True)
+    counts = np.bincount(pair, np.repeat([not x for x in held_out], sizes)).astype(np.int64)
+    ends = np.searchsorted(hashes[by_hash], starts[1:]) * (len(names) * len(known))
+    cuts = [0, *np.searchsorted(codes, ends), len(codes)]
+    sent = []
+    for a, b in zip(cuts, cuts[1:]):
+        entries, held = np.unique(codes[a:b] // len(known), return_counts=True)
+        used, place = np.unique(codes[a:b] % (len(names) * len(known)), return_inverse=True)
+        lang, before = np.divmod(used, len(known))
+        contexts = ((hashes[before] ^ names[lang] * np.uint64(0x9E3779B97F4A7C15))
+                    * np.uint64(0xD6E8FEB86659FD93))
+        columns = (hashes[by_hash[entries // len(names)]], names[entries % len(names)], held, contexts,
+                   np.diff(place, prepend=0), counts[a:b])
+        sent.append({c: dense(x.astype(t)) for (c, t), x in zip(SENT.items(), columns)})
+    return sizes, pair, sent
+
+
+def merged(rows: pd.DataFrame) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """A bucket's distinct pairs over all bundles, and the pairs of each bundle.
 
     Pairs have a count, their place among the bucket's `contexts`, and an entry: a word in a
     language.  Entries have a language and a word number.
     """
-    hashes, langs, contexts, counts = (
-        np.concatenate([np.frombuffer(b, t) for b in rows[c]]) for c, t in SENT.items())
-    order = np.lexsort((contexts, langs, hashes))
-    changed = lambda c: np.diff(c[order], prepend=~c[order[:1]]) != 0
-    new_word = changed(hashes)
-    new_entry = new_word | changed(langs)
-    new = new_entry | changed(contexts)
-    pair = np.empty(len(order), np.int64)
-    pair[order] = np.cumsum(new) - 1
-    used, place = np.unique(contexts[order][new], return_inverse=True)
-    return {"count": np.bincount(pair, counts, new.sum()).astype(np.int64), "place": place,
-            "entry": (np.cumsum(new_entry) - 1)[new], "contexts": used,
-            "lang": langs[order][new_entry], "word": (np.cumsum(new_word) - 1)[new_entry]}, pair
+    sent = {c: [numbers(b, t) for b in rows[c]] for c, t in SENT.items()}
+    hashes, langs = np.concatenate(sent["hashes"]), np.concatenate(sent["langs"])
+    order = np.lexsort((langs, hashes))
+    new_word = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    new_entry = new_word | (np.diff(langs[order], prepend=~langs[order[:1]]) != 0)
+    entry = np.empty(len(order), np.int64)
+    entry[order] = np.cumsum(new_entry) - 1
+    used, place = np.unique(np.concatenate(sent["contexts"]), return_inverse=True)
+    firsts = np.cumsum([0, *map(len, sent["contexts"])])
+    places = np.concatenate([place[first + np.cumsum(steps)] for first, steps in zip(firsts, sent["steps"])])
+    codes, pair = np.unique(np.repeat(entry, np.concatenate(sent["sizes"])) * len(used) + places,
+                            return_inverse=True)
+    counts = np.bincount(pair, np.concatenate(sent["counts"]), len(codes)).astype(np.int64)
+    ends = np.cumsum([len(steps) for steps in sent["steps"]])
+    entry, place = np.divmod(codes, max(1, len(used)))
+    return {"count": counts, "place": place, "entry": entry, "contexts": used,
+            "lang": langs[order][new_entry], "word": (np.cumsum(new_word) - 1)[new_entry]
+            }, np.split(pair, ends[:-1])
 
 
 def seated(customers: np.ndarray, opening: np.ndarray, discount: float,
@@ -133,7 +166,7 @@ class Totals:
 ARRAYS = {"count": np.int64, "place": np.int32, "entry": np.int32, "contexts": np.uint64,
           "lang": np.uint32, "word": np.int32, "tables": np.int64, "lang_tables": np.int64,
           "parent": np.int64, "chance": np.float32}
-STATE = (f"bucket int, {', '.join(f'{c} binary' for c in ARRAYS)}, "
+STATE = (f"bucket long, {', '.join(f'{c} binary' for c in ARRAYS)}, "
          "sums array<struct<lang:long,customers:long,tables:long>>, "
          "parent_tables long, tokens long, distinct long, once long, twice long")
 
@@ -144,14 +177,14 @@ def state_row(bucket: int, seats: dict[str, np.ndarray]) -> dict:
     sums = [{"lang": int(c), "customers": int(n), "tables": int(t)} for c, n, t in
             zip(names, np.bincount(place, customers), np.bincount(place, seats["lang_tables"]))]
     total = np.bincount(seats["word"][seats["entry"]], seats["count"], len(seats["parent"]))
-    return {"bucket": bucket, **{c: seats[c].astype(t).tobytes() for c, t in ARRAYS.items()},
+    return {"bucket": bucket, **{c: dense(seats[c].astype(t)) for c, t in ARRAYS.items()},
             "sums": sums, "parent_tables": int(seats["parent"].sum()), "tokens": int(total.sum()),
             "distinct": int((total > 0).sum()), "once": int((total == 1).sum()),
             "twice": int((total == 2).sum())}
 
 
 def arrays(row: dict) -> dict[str, np.ndarray]:
-    return {c: np.frombuffer(row[c], t) for c, t in ARRAYS.items()}
+    return {c: numbers(row[c], t) for c, t in ARRAYS.items()}
 
 
 def totals_of(state: DataFrame) -> Totals:
@@ -171,26 +204,27 @@ def context_totals(state: DataFrame, starts: np.ndarray) -> DataFrame:
         for frame in frames:
             for row in frame.to_dict("records"):
                 contexts, place, count, tables = (
-                    np.frombuffer(row[c], ARRAYS[c]) for c in ("contexts", "place", "count", "tables"))
+                    numbers(row[c], ARRAYS[c]) for c in ("contexts", "place", "count", "tables"))
                 held = [np.bincount(place, n, len(contexts)).astype(np.int64) for n in (count, tables)]
                 cuts = [*np.searchsorted(contexts, starts), len(contexts)]
-                yield pd.DataFrame([(row["bucket"], part, *(c[a:b].tobytes() for c in (contexts, *held)))
+                yield pd.DataFrame([(row["bucket"], part, *(dense(c[a:b]) for c in (contexts, *held)))
                                     for part, (a, b) in enumerate(zip(cuts, cuts[1:]))],
                                    columns=["bucket", "part", "contexts", "customers", "tables"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        contexts = np.frombuffer(b"".join(rows["contexts"]), np.uint64)
-        _, place = np.unique(contexts, return_inverse=True)
-        cuts = np.cumsum([0, *(len(b) // 8 for b in rows["contexts"])])
+        contexts = [numbers(b, np.uint64) for b in rows["contexts"]]
+        _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+        ends = np.cumsum([len(c) for c in contexts])[:-1]
         for c in ("customers", "tables"):
-            total = np.bincount(place, np.frombuffer(b"".join(rows[c]), np.int64)).astype(np.int64)[place]
-            rows[c] = [total[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+            held = np.concatenate([numbers(b, np.int64) for b in rows[c]])
+            total = np.bincount(place, held).astype(np.int64)[place]
+            rows[c] = [dense(part) for part in np.split(total, ends)]
         return rows[["bucket", "part", "customers", "tables"]]
 
     sent = state.select("bucket", "contexts", "place", "count", "tables").mapInPandas(
-        send, "bucket int, part int, contexts binary, customers binary, tables binary")
+        send, "bucket long, part int, contexts binary, customers binary, tables binary")
     return sent.groupBy("part").applyInPandas(
-        add, "bucket int, part int, customers binary, tables binary")
+        add, "bucket long, part int, customers binary, tables binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int = 2,
@@ -202,42 +236,56 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
     (the Pitman-Yor model).  A null text is just its end; a null language is one of its
     own; repeated rows are scored, and learned from, each.
     """
-    packs = bundled(docs.select("doc_id", "lang", "text", held_out.alias("held_out")), bundle_size)
-    buckets = max(8, 2 * packs.count())  # a task holds one, with many working copies
+    docs = docs.select("doc_id", "lang", "text", held_out.alias("held_out"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = max(8, 2 * -(-size // bundle_size))  # a task holds one, with many working copies
     starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bundle, payload in zip(batch["bundle"].to_pylist(), batch["payload"]):
-                columns = word_pairs(unpacked(payload.as_py()))[2]
-                cuts = [*np.searchsorted(columns[0], starts), len(columns[0])]
-                rows = [[c[a:b].tobytes() for c in columns] for a, b in zip(cuts, cuts[1:])]
-                yield pa.record_batch(
-                    [pa.array([bundle] * buckets, pa.int64()), pa.array(range(buckets), pa.int32()),
-                     *(pa.array(c, pa.binary()) for c in zip(*rows))],
-                    names=["bundle", "bucket", *SENT])
-
-    asked = saved(packs.mapInArrow(ask, "bundle long, bucket int, "
-                                        + ", ".join(f"{c} binary" for c in SENT)), "words")
+        """For each bundle a row for each bucket, and one of its own with what its texts need later."""
+        first = TaskContext.get().partitionId() << 32
+        for bundle, held in enumerate(in_bundles(batches, bundle_size), first):
+            table = pa.Table.from_batches(held)
+            sizes, pair, sent = word_pairs(
+                *(table[c].to_pylist() for c in ("text", "lang", "held_out")), starts)
+            ids = table.select(["doc_id", "held_out"]).append_column("n_tokens", pa.array(sizes))
+            own = packed(ids.to_batches())["payload"][0].as_py(), dense(pair.astype(np.int32))
+            yield pa.record_batch(
+                [pa.array([bundle] * (buckets + 1), pa.int64()),
+                 pa.array([*range(buckets), ~bundle], pa.int64()),
+                 *(pa.array([*(part[c] for part in sent), None], pa.binary()) for c in SENT),
+                 *(pa.array([None] * buckets + [x], pa.binary()) for x in own)],
+                names=["bundle", "bucket", *SENT, "docs", "pairs"])
 
     def open_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        seats, _ = merged(rows)
+        bucket = int(rows["bucket"].iloc[0])
+        if bucket < 0:
+            own = rows[["bundle", "bucket", "docs", "pairs"]].iloc[0].to_dict()
+            return pd.DataFrame([dict.fromkeys(columns) | own])
+        seats, asked = merged(rows)
         seats["tables"] = np.minimum(seats["count"], 1)
         seats["lang_tables"] = np.minimum(
             np.bincount(seats["entry"], seats["tables"], len(seats["lang"])), 1)
         seats["parent"] = np.minimum(np.bincount(seats["word"], seats["lang_tables"]), 1)
         seats["chance"] = np.zeros(len(seats["count"]))
-        return pd.DataFrame([state_row(int(rows["bucket"].iloc[0]), seats)])
-
+        row = state_row(bucket, seats) | {"bundles": rows["bundle"].tolist(),
+                                          "asked": [dense(p.astype(np.int32)) for p in asked]}
+        return pd.DataFrame([dict.fromkeys(columns) | row])
+
+    sent = docs.mapInArrow(ask, "bundle long, bucket long, " + ", ".join(
+        f"{c} binary" for c in (*SENT, "docs", "pairs")))
+    kept = f"{STATE}, bundle long, docs binary, pairs binary, bundles array<long>, asked array<binary>"
+    columns = docs.sparkSession.createDataFrame([], kept).columns
+    opened = saved(sent.groupBy("bucket").applyInPandas(open_bucket, kept), "words")
     steps = Steps(docs.sparkSession, "seating")
-    state = steps.save(asked.groupBy("bucket").applyInPandas(open_bucket, STATE))
+    state = opened.where("bucket >= 0").drop("bundle", "docs", "pairs", "bundles", "asked")
     totals = totals_of(state)
     for sweep in range(sweeps + 1):  # the last one only adds probabilities
         def reseat(rows: pd.DataFrame, held: pd.DataFrame, *, totals: Totals = totals,
                    sweep: int = sweep) -> pd.DataFrame:
             bucket, seats = int(rows["bucket"].iloc[0]), arrays(rows.iloc[0].to_dict())
             held = held.sort_values("part")
-            customers, tables = (np.frombuffer(b"".join(held[c]), np.int64)[seats["place"]]
+            customers, tables = (np.concatenate([numbers(b, np.int64) for b in held[c]])[seats["place"]]
                                  for c in ("customers", "tables"))
             entry, word, lang, discount = seats["entry"], seats["word"], seats["lang"], totals.discount
             spare = STRENGTH + discount * tables
@@ -268,29 +316,28 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
     train_tokens, train_words = totals.tokens, totals.words
 
     def reply(rows: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
-        count, entry, word, chance = (np.frombuffer(seats[c].iloc[0], ARRAYS[c])
+        count, entry, word, chance = (numbers(seats[c].iloc[0], ARRAYS[c])
                                       for c in ("count", "entry", "word", "chance"))
         word = word[entry]
         total = np.bincount(word, count)[word].astype(np.int64)
         logs = np.log10(chance / samples).astype(np.float32)
-        pair = merged(rows)[1]
-        cuts = np.cumsum([0, *(len(b) // 8 for b in rows["hashes"])])
-        parts = [pair[a:b] for a, b in zip(cuts, cuts[1:])]
-        return pd.DataFrame({"bundle": rows["bundle"], "bucket": rows["bucket"],
-                             "logs": [logs[p].tobytes() for p in parts],
-                             "totals": [total[p].tobytes() for p in parts]})
+        parts = [numbers(b, np.int32) for b in rows["asked"].iloc[0]]
+        return pd.DataFrame({"bundle": rows["bundles"].iloc[0], "bucket": rows["bucket"].iloc[0],
+                             "logs": [dense(logs[p]) for p in parts],
+                             "totals": [dense(total[p]) for p in parts]})
 
+    asked = opened.where("bucket >= 0").select("bucket", "bundles", "asked")
     chances = state.select("bucket", "count", "entry", "word", "chance")
-    replies = asked.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInPandas(
-        reply, "bundle long, bucket int, logs binary, totals binary")
+    replies = steps.save(asked.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInPandas(
+        reply, "bundle long, bucket long, logs binary, totals binary"))
     id_type = dict(docs.dtypes)["doc_id"]
 
-    def score(packs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+    def score(bundle: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         replies = replies.sort_values("bucket")
-        logs = np.frombuffer(b"".join(replies["logs"]), np.float32).astype(float)
-        totals = np.frombuffer(b"".join(replies["totals"]), np.int64)
-        data = unpacked(packs["payload"].iloc[0])
-        sizes, pair, _ = word_pairs(data)
+        logs = np.concatenate([numbers(b, np.float32) for b in replies["logs"]]).astype(float)
+        totals = np.concatenate([numbers(b, np.int64) for b in replies["totals"]])
+        data, pair = unpacked(bundle["docs"].iloc[0]), numbers(bundle["pairs"].iloc[0], np.int32)
+        sizes = np.array(data["n_tokens"])
         plain = np.log10((totals + 1) / (train_tokens + train_words + 1))
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(c[pair], starts) for c in ((totals > 0).astype(np.int64), plain, logs)]
@@ -301,6 +348,7 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
         return out[["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
                     "score"]]
 
-    return packs.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInPandas(
+    bundles = opened.where("bucket < 0").select("bundle", "docs", "pairs")
+    return bundles.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInPandas(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, "
                "train_tokens long, base_score double, score double")
