@@ -14,8 +14,9 @@ read once: a bundle keeps only the pair of each token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanslate.llm.common import Steps, in_bundles, packed, saved, unpacked
+from cleanslate.llm.common import Steps, in_bundles, packed, unpacked
 
 STRENGTH = 10.0
 #: What bundles send to a bucket: its words by language with the number of their pairs, what precedes
@@ -36,16 +37,22 @@ SENT = {"hashes": np.uint64, "langs": np.uint32, "sizes": np.int32, "contexts":
 
 
 def dense(values: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, then all their second ones, and so on.
+    """How many bytes the largest number needs, then all numbers' first bytes, all second ones, and so on.
 
-    Most numbers are small, so this leaves long runs of zeros, which compress to almost nothing."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.copy().tobytes()
+    Most numbers are small, so this takes a fraction of their memory and compresses well."""
+    whole = values.view(f"u{values.itemsize}")
+    used = max(1, -(-int(whole.max(initial=0)).bit_length() // 8))
+    parts = values.view(np.uint8).reshape(len(values), values.itemsize)
+    return b"".join([bytes([used]), *(parts[:, i].tobytes() for i in range(used))])
 
 
 def numbers(data: bytes, kind: type) -> np.ndarray:
     """The numbers that `dense` wrote."""
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
+    parts = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], (len(data) - 1) // data[0])
+    whole = np.zeros((parts.shape[1], np.dtype(kind).itemsize), np.uint8)
+    for i, part in enumerate(parts):
+        whole[:, i] = part
+    return whole.view(kind).ravel()
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -53,12 +60,13 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def word_pairs(texts: list, langs: list, held_out: list,
+def word_pairs(texts: Iterable, langs: list, held_out: list,
                starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[dict[str, bytes]]]:
     """The distinct (word, language, preceding word) of a bundle, sorted by the word's hash.
 
     Returns the number of tokens of each text, the pair of every token, and `SENT` for each bucket,
-    whose hashes begin at `starts`.  The end of a text also stands before its first word.
+    whose hashes begin at `starts`.  The end of a text also stands before its first word.  A bundle has
+    millions of tokens, so their pairs are numbered one bucket at a time.
     """
     known, parts = {b"": 0}, []
     for text in texts:
@@ -66,30 +74,33 @@ def word_pairs(texts: list, langs: list, held_out: list,
         parts.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32,
                                  len(words)))
     sizes, word = np.array([len(p) for p in parts]), np.concatenate(parts)
+    del parts
     names, lang = np.unique(np.array([crc32(repr(x).encode()) for x in langs], np.uint32),
                             return_inverse=True)
+    lang = np.repeat(lang.astype(np.min_scalar_type(len(names))), sizes)
+    learned = np.repeat([not x for x in held_out], sizes)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
     by_hash = np.argsort(hashes)
     rank = np.empty(len(known), np.int64)
     rank[by_hash] = np.arange(len(known))
-    codes = rank[word]  # changed in place, since a bundle has millions of tokens
-    codes *= len(names)
-    codes += np.repeat(lang, sizes)
-    codes *= len(known)
-    codes += np.roll(word, 1)  # every text ends with word 0
-    codes, pair = np.unique(codes, return_inverse=True)
-    counts = np.bincount(pair, np.repeat([not x for x in held_out], sizes)).astype(np.int64)
-    ends = np.searchsorted(hashes[by_hash], starts[1:]) * (len(names) * len(known))
-    cuts = [0, *np.searchsorted(codes, ends), len(codes)]
-    sent = []
+    bucket = (np.searchsorted(starts, hashes, "right") - 1).astype(np.min_scalar_type(len(starts)))[word]
+    cuts = np.cumsum([0, *np.bincount(bucket, minlength=len(starts))])
+    by_bucket = np.argsort(bucket, kind="stable")
+    pair, first, sent = np.empty(len(word), np.int32), 0, []
     for a, b in zip(cuts, cuts[1:]):
-        entries, held = np.unique(codes[a:b] // len(known), return_counts=True)
-        used, place = np.unique(codes[a:b] % (len(names) * len(known)), return_inverse=True)
-        lang, before = np.divmod(used, len(known))
-        contexts = ((hashes[before] ^ names[lang] * np.uint64(0x9E3779B97F4A7C15))
+        at = by_bucket[a:b]
+        codes = (rank[word[at]] * len(names) + lang[at]) * len(known) + word[at - 1]  # texts end with word 0
+        codes, place = np.unique(codes, return_inverse=True)
+        pair[at] = first + place
+        first += len(codes)
+        counts = np.bincount(place, learned[at], len(codes))
+        entries, held = np.unique(codes // len(known), return_counts=True)
+        used, place = np.unique(codes % (len(names) * len(known)), return_inverse=True)
+        of, before = np.divmod(used, len(known))
+        contexts = ((hashes[before] ^ names[of] * np.uint64(0x9E3779B97F4A7C15))
                     * np.uint64(0xD6E8FEB86659FD93))
         columns = (hashes[by_hash[entries // len(names)]], names[entries % len(names)], held, contexts,
-                   np.diff(place, prepend=0), counts[a:b])
+                   np.diff(place, prepend=0), counts)
         sent.append({c: dense(x.astype(t)) for (c, t), x in zip(SENT.items(), columns)})
     return sizes, pair, sent
 
@@ -241,21 +252,24 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
     buckets = max(8, 2 * -(-size // bundle_size))  # a task holds one, with many working copies
     starts = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
 
+    def asked_by(bundle: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """A row for each bucket, and one of the bundle's own with what its texts need later."""
+        table = pa.Table.from_batches(held)
+        sizes, pair, sent = word_pairs((text.as_py() for text in table["text"]), table["lang"].to_pylist(),
+                                       table["held_out"].to_pylist(), starts)
+        ids = table.select(["doc_id", "held_out"]).append_column("n_tokens", pa.array(sizes))
+        own = packed(ids.to_batches())["payload"][0].as_py(), dense(pair)
+        return pa.record_batch(
+            [pa.array([bundle] * (buckets + 1), pa.int64()),
+             pa.array([*range(buckets), ~bundle], pa.int64()),
+             *(pa.array([*(part.pop(c) for part in sent), None], pa.binary()) for c in SENT),
+             *(pa.array([None] * buckets + [x], pa.binary()) for x in own)],
+            names=["bundle", "bucket", *SENT, "docs", "pairs"])
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each bundle a row for each bucket, and one of its own with what its texts need later."""
+        """One batch for each bundle; nothing of a bundle stays in memory while the next one is read."""
         first = TaskContext.get().partitionId() << 32
-        for bundle, held in enumerate(in_bundles(batches, bundle_size), first):
-            table = pa.Table.from_batches(held)
-            sizes, pair, sent = word_pairs(
-                *(table[c].to_pylist() for c in ("text", "lang", "held_out")), starts)
-            ids = table.select(["doc_id", "held_out"]).append_column("n_tokens", pa.array(sizes))
-            own = packed(ids.to_batches())["payload"][0].as_py(), dense(pair.astype(np.int32))
-            yield pa.record_batch(
-                [pa.array([bundle] * (buckets + 1), pa.int64()),
-                 pa.array([*range(buckets), ~bundle], pa.int64()),
-                 *(pa.array([*(part[c] for part in sent), None], pa.binary()) for c in SENT),
-                 *(pa.array([None] * buckets + [x], pa.binary()) for x in own)],
-                names=["bundle", "bucket", *SENT, "docs", "pairs"])
+        return map(asked_by, count(first), in_bundles(batches, bundle_size))
 
     def open_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         bucket = int(rows["bucket"].iloc[0])
@@ -276,7 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
         f"{c} binary" for c in (*SENT, "docs", "pairs")))
     kept = f"{STATE}, bundle long, docs binary, pairs binary, bundles array<long>, asked array<binary>"
     columns = docs.sparkSession.createDataFrame([], kept).columns
-    opened = saved(sent.groupBy("bucket").applyInPandas(open_bucket, kept), "words")
+    opened = Steps(docs.sparkSession, "words").save(sent.groupBy("bucket").applyInPandas(open_bucket, kept))
     steps = Steps(docs.sparkSession, "seating")
     state = opened.where("bucket >= 0").drop("bundle", "docs", "pairs", "bundles", "asked")
     totals = totals_of(state)
@@ -309,8 +323,11 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
                 seats["parent"] = seated(in_parent, np.full(len(in_parent), parent_spare), discount, draw)
             return pd.DataFrame([state_row(bucket, seats)])
 
-        state = steps.save(state.groupBy("bucket").cogroup(
-            context_totals(state, starts).groupBy("bucket")).applyInPandas(reseat, STATE))
+        state = state.groupBy("bucket").cogroup(
+            context_totals(state, starts).groupBy("bucket")).applyInPandas(reseat, STATE)
+        if sweep == sweeps:
+            state = state.drop("place", "contexts", "lang", "tables", "lang_tables", "parent")
+        state = steps.save(state)
         totals = totals_of(state)
     samples = max(1, sweeps - burn_in)
     train_tokens, train_words = totals.tokens, totals.words
@@ -334,13 +351,21 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = 5, burn_in: int
 
     def score(bundle: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         replies = replies.sort_values("bucket")
-        logs = np.concatenate([numbers(b, np.float32) for b in replies["logs"]]).astype(float)
-        totals = np.concatenate([numbers(b, np.int64) for b in replies["totals"]])
         data, pair = unpacked(bundle["docs"].iloc[0]), numbers(bundle["pairs"].iloc[0], np.int32)
         sizes = np.array(data["n_tokens"])
-        plain = np.log10((totals + 1) / (train_tokens + train_words + 1))
         starts = np.cumsum(sizes) - sizes
-        sums = [np.add.reduceat(c[pair], starts) for c in ((totals > 0).astype(np.int64), plain, logs)]
+
+        def summed(values: np.ndarray, kind: type) -> np.ndarray:
+            """Sums of the pairs' values over each text, a few texts at a time."""
+            groups = np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(starts >> 18)) + 1)
+            return np.concatenate([np.add.reduceat(
+                values[pair[starts[g[0]]:starts[g[-1]] + sizes[g[-1]]]].astype(kind), starts[g] - starts[g[0]])
+                for g in groups])
+
+        logs = summed(np.concatenate([numbers(b, np.float32) for b in replies["logs"]]), float)
+        totals = np.concatenate([numbers(b, np.int64) for b in replies["totals"]])
+        sums = [summed(totals > 0, np.int64),
+                summed(np.log10((totals + 1) / (train_tokens + train_words + 1)), float), logs]
         out = pd.DataFrame(dict(zip(["n_tokens", "n_known", "base_score", "score"], [sizes, *sums])))
         out["doc_id"] = pd.array(data["doc_id"], dtype="Int64") if id_type in ("bigint", "int") \
             else data["doc_id"]
